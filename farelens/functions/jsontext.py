@@ -29,12 +29,17 @@ def _canonical(line):
     if line is None:
         return None
     try:
-        value = json.loads(line)
-    except ValueError:
+        value = json.loads(line, parse_constant=_reject_constant)
+        if not isinstance(value, dict) or not value:
+            return None
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    except (ValueError, RecursionError):
         return None
-    if not isinstance(value, dict) or not value:
-        return None
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+
+
+def _reject_constant(name):
+    # NaN and Infinity are not JSON.
+    raise ValueError(name)
 
 
 @F.pandas_udf(T.StringType())
