@@ -39,7 +39,8 @@ def write_csv_by_origin(df: DataFrame, path: str, origin: str = "startingAirport
         .partitionBy(origin)
         .option("header", True)
         .option("escape", '"')
-        .option("nullValue", None)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -54,6 +55,8 @@ def read_csv_reports(
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
     )
