@@ -180,11 +180,15 @@ def distinct_legs_by_route(itineraries: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_legs(itineraries: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct legs per route in one pass (no
-    shuffle of leg ids), with the exact row count."""
+def approx_distinct_legs(itineraries: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct legs per route in one pass, with the exact row count.
+
+    Each task builds a DataSketches HLL sketch per route and only sketches are
+    shuffled.  Small routes stay in the sketch's exact list/set modes; large
+    ones use 2^14 registers (about 0.8% standard error).  The sketches merge,
+    so they could also be stored for later roll-ups."""
     return itineraries.groupBy(*ROUTE).agg(
-        F.approx_count_distinct("legId", relative_error).alias("approxLegs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("legId", lg_config_k)).alias("approxLegs"),
         F.count(F.lit(1)).alias("rows"),
     )
 
