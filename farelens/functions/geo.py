@@ -33,7 +33,9 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
         F.sin(dlon / 2), 2
     )
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # least/greatest skip NULLs, so clamp only known values: a missing
+    # coordinate must give a NULL distance, not 0.
+    a = F.when(a.isNotNull(), F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0)))
     return F.lit(EARTH_RADIUS_KM * 2) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 

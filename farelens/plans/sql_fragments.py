@@ -53,18 +53,21 @@ WHERE {is_code_sql(clean_code_sql('startingAirport'))}
 # The same rows with exact repeats counted once.
 CLEAN_ITINERARIES_SQL = f"SELECT DISTINCT * FROM ({VALID_ITINERARIES_SQL})"
 
+HAVERSINE_TERM_SQL = """
+(pow(sin(radians({lat2} - {lat1}) / 2), 2)
+ + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))
+"""
+
+# least/greatest skip NULLs in DuckDB too, so the clamp is guarded.
 HAVERSINE_SQL = """
-(6371.0 * 2 * atan2(sqrt(least(greatest(
-    pow(sin(radians({lat2} - {lat1}) / 2), 2)
-  + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2), 0.0), 1.0)),
-  sqrt(1 - least(greatest(
-    pow(sin(radians({lat2} - {lat1}) / 2), 2)
-  + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2), 0.0), 1.0))))
+(CASE WHEN {term} IS NOT NULL THEN
+  6371.0 * 2 * atan2(sqrt(least(greatest({term}, 0.0), 1.0)), sqrt(1 - least(greatest({term}, 0.0), 1.0))) END)
 """
 
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    return HAVERSINE_SQL.format(lat1=lat1, lon1=lon1, lat2=lat2, lon2=lon2)
+    term = HAVERSINE_TERM_SQL.format(lat1=lat1, lon1=lon1, lat2=lat2, lon2=lon2)
+    return HAVERSINE_SQL.format(term=term)
 
 
 # Python's str.isspace() set, as an RE2 class.
