@@ -57,6 +57,9 @@ def read_csv_reports(
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # The writer leaves NULL unquoted-empty and writes "" for an empty
+        # string; a NUL marker keeps the reader from folding "" into NULL.
+        .option("nullValue", "\u0000")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
     )
