@@ -30,7 +30,7 @@ def unicode_blank(text) -> Column:
 def clean_code(code) -> Column:
     """Ingest normalisation of an airport code: drop ASCII spaces and tabs at
     both ends, then upper-case."""
-    return F.upper(F.regexp_replace(as_col(code), r"^[ \t]+|[ \t]+$", ""))
+    return F.upper(F.btrim(as_col(code), F.lit(" \t")))
 
 
 def is_airport_code(code) -> Column:

@@ -57,7 +57,14 @@ def is_valid(df_origin: Column, df_destination: Column) -> Column:
 def valid_rows(raw: DataFrame) -> DataFrame:
     """Normalised rows passing every rule, repeats kept."""
     normalized = normalize_codes(raw)
-    return normalized.where(is_valid(F.col(ORIGIN), F.col(DESTINATION)))
+    # The explicit NOT NULL terms are implied by the rules; stating them keeps
+    # the optimizer from inferring them again in only some branches of a
+    # plan, so a report using clean rows twice reuses one shuffle.
+    keys_present = F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull()
+    dates_present = F.col("flightDate").isNotNull() & F.col("searchDate").isNotNull()
+    fare_present = F.col("totalFare").isNotNull() & (F.col("totalFare") >= 0)
+    rules = is_valid(F.col(ORIGIN), F.col(DESTINATION))
+    return normalized.where(keys_present & dates_present & fare_present & rules)
 
 
 def clean_itineraries(raw: DataFrame, distinct: bool = True) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelens import workspace
 from farelens.functions.money import cents
 from farelens.operators.cleaning import clean_itineraries
 from farelens.operators.routes import DESTINATION, ORIGIN
@@ -30,7 +31,8 @@ def route_edges(itineraries: DataFrame) -> DataFrame:
 
 
 def cheapest_connections(itineraries: DataFrame) -> DataFrame:
-    edges = route_edges(itineraries)
+    # One row per route: computed once, then joined with itself three times.
+    edges = workspace.materialize(route_edges(itineraries))
     one = edges.select(F.col("src").alias("o"), F.col("dst").alias("d"), F.col("w").alias("cost"), F.lit(1).alias("legs"))
 
     first = edges.select(F.col("src").alias("o"), F.col("dst").alias("a"), F.col("w").alias("w1"))

@@ -32,3 +32,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing path below the shared folder.  Each run gets
     its own, so writers that refuse existing paths never collide."""
     return f"{shared_dir(spark)}/farelens/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Reliable checkpoint of a small intermediate used several times in one
+    plan: it is computed once, written below the shared folder and read back,
+    so every later use starts from storage instead of rescanning the input."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
