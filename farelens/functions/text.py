@@ -42,3 +42,20 @@ def is_airport_code(code) -> Column:
 def first_segment(text, separator: str = "||") -> Column:
     """Text up to the first ``separator``; all of it when there is none."""
     return F.substring_index(as_col(text), separator, 1)
+
+
+def default_if_blank(text, default: str) -> Column:
+    """``text`` unless it is NULL or only white space, else ``default``; other
+    text is kept untrimmed."""
+    text = as_col(text)
+    return F.when(unicode_blank(text), F.lit(default)).otherwise(text)
+
+
+def route_label(origin, destination) -> Column:
+    """``ATL → BOS``."""
+    return F.concat(as_col(origin), F.lit(" → "), as_col(destination))
+
+
+def airport_label(code, name) -> Column:
+    """``ATL - Name`` as the map's airport popups show it."""
+    return F.concat(as_col(code), F.lit(" - "), as_col(name))

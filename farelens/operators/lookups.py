@@ -44,3 +44,13 @@ def attach_positions(
     joined = pairs.join(first, F.col(origin) == F.col("_code1"), how)
     joined = joined.join(second, F.col(destination) == F.col("_code2"), how)
     return joined.drop("_code1", "_code2")
+
+
+def on_known_airports(rows: DataFrame, codes: DataFrame, origin: str = "startingAirport",
+                      destination: str = "destinationAirport") -> DataFrame:
+    """Rows whose two ends are both in ``codes`` (a ``code`` column), as two
+    semi joins against the size-checked code list.  Used before expensive
+    steps, such as the removal of repeated rows, to drop rows early."""
+    known = bounded_broadcast(codes.select("code").distinct())
+    rows = rows.join(known.withColumnRenamed("code", origin), origin, "left_semi")
+    return rows.join(known.withColumnRenamed("code", destination), destination, "left_semi")

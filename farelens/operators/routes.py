@@ -29,6 +29,11 @@ def filter_origins(df: DataFrame, origins: Iterable[str] = MAIN_AIRPORTS) -> Dat
     return df.where(F.col(ORIGIN).isin(list(origins)))
 
 
+def filter_max_duration(df: DataFrame, max_minutes: int, minutes: Column) -> DataFrame:
+    """Inclusive cap on a minutes expression; rows whose minutes are NULL go."""
+    return df.where(minutes <= max_minutes)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> Column:
     """Join condition treating NULL keys as equal (a NULL code is a route key)."""
     condition = None

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.jsontext import NO_RESPONSE, answer_text, extract_answer
-from farelens.functions.text import strip_unicode_space, unicode_blank
+from farelens.functions.text import default_if_blank, strip_unicode_space
 from farelens.operators.lookups import bounded_broadcast
 from farelens.operators.routes import DESTINATION, ORIGIN, ROUTE
 from farelens.sources.jsonlines import jsonl_records, record_routes
@@ -84,7 +84,7 @@ def displayed_answers(questions: DataFrame, responses: DataFrame) -> DataFrame:
     latest = latest_response(responses, ["attempt", "response_id", "status", "body"])
     joined = questions.select("question_id").join(latest, "question_id", "left")
     answer = extract_answer("body")
-    shown = F.when(F.col("status") == 200, F.when(unicode_blank(answer), F.lit(BLANK_ANSWER)).otherwise(answer))
+    shown = F.when(F.col("status") == 200, default_if_blank(answer, BLANK_ANSWER))
     return joined.select("question_id", shown.alias("shown"), shown.isNull().alias("failed"))
 
 

@@ -24,6 +24,7 @@ from farelens.operators.routes import (
     MAIN_AIRPORTS,
     ORIGIN,
     ROUTE,
+    filter_max_duration,
     filter_origins,
     filter_route,
     top_k,
@@ -120,7 +121,7 @@ def when_to_fly(
     rows = filter_route(
         itineraries.select(*ROUTE, "flightDate", "totalFare", "travelDuration"), origin, destination
     )
-    rows = rows.where(duration_minutes(F.col("travelDuration"), duration_mode) <= max_minutes)
+    rows = filter_max_duration(rows, max_minutes, duration_minutes(F.col("travelDuration"), duration_mode))
     daily = rows.groupBy("flightDate").agg(F.min("totalFare").alias("lowestFare"))
     return daily.select(
         F.lit(origin).alias(ORIGIN),

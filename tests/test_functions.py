@@ -133,3 +133,13 @@ def test_canonical_json_object(spark, line, expected):
 def test_extract_answer(spark, body, expected):
     df = spark.createDataFrame([(body,)], "b string")
     assert df.select(extract_answer("b").alias("a")).first().a == expected
+
+
+def test_labels_and_blank_defaults(spark):
+    from farelens.functions.text import airport_label, default_if_blank, route_label
+
+    df = spark.createDataFrame([("ATL", "BOS", "Atlanta", " \n"), ("JFK", "LAX", "Kennedy", " hi ")], "o string, d string, n string, a string")
+    got = df.select(
+        route_label("o", "d").alias("r"), airport_label("o", "n").alias("l"), default_if_blank("a", "I don't know.").alias("s")
+    ).collect()
+    assert [tuple(r) for r in got] == [("ATL → BOS", "ATL - Atlanta", "I don't know."), ("JFK → LAX", "JFK - Kennedy", " hi ")]
