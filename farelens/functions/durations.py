@@ -2,7 +2,7 @@
 
 Two readings exist:
 
-* ``positional_minutes`` reproduces the original notebook parser: it ignores the
+* ``positional_minutes`` is the legacy reading of the fare reports: it ignores the
   unit letters and reads the first run of digits as hours and the second as
   minutes.  ``PT45M`` therefore becomes 2,700 and ``P1DT2H30M`` becomes 62.
   Text without digits gives 0, NULL stays NULL.

@@ -48,9 +48,9 @@ def attach_positions(
 
 def on_known_airports(rows: DataFrame, codes: DataFrame, origin: str = "startingAirport",
                       destination: str = "destinationAirport") -> DataFrame:
-    """Rows whose two ends are both in ``codes`` (a ``code`` column), as two
-    semi joins against the size-checked code list.  Used before expensive
+    """Rows whose two ends are both in ``codes`` (a ``code`` column of unique
+    codes), as two broadcast semi joins against the size-checked code list.  Used before expensive
     steps, such as the removal of repeated rows, to drop rows early."""
-    known = bounded_broadcast(codes.select("code").distinct())
+    known = bounded_broadcast(codes.select("code"))
     rows = rows.join(known.withColumnRenamed("code", origin), origin, "left_semi")
     return rows.join(known.withColumnRenamed("code", destination), destination, "left_semi")

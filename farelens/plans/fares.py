@@ -62,7 +62,7 @@ def where_to_fly(
     itineraries: DataFrame, origins: Iterable[str] = MAIN_AIRPORTS, duration_mode: str = "positional"
 ) -> DataFrame:
     """Per route out of ``origins``: lowest fare, exact mean fare and mean
-    travel hours.  ``positional`` minutes reproduce the original report."""
+    travel hours.  ``positional`` minutes are the legacy reading of this report."""
     rows = filter_origins(itineraries.select(*ROUTE, "totalFare", "travelDuration"), origins)
     minutes = duration_minutes(F.col("travelDuration"), duration_mode)
     stats = fare_summary(rows.withColumn("_m", minutes), ROUTE, extra=_minutes_mean_parts(F.col("_m")))
@@ -305,7 +305,7 @@ def run_approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_fare_quantiles(read_table(spark, tables_dir, "itineraries"))
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results stated as DuckDB SQL ---------------------------------------
 
 _MAIN_LIST = ", ".join(f"'{code}'" for code in MAIN_AIRPORTS)
 

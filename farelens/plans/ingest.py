@@ -73,7 +73,7 @@ def run_itinerary_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results stated as DuckDB SQL ---------------------------------------
 
 ITINERARY_INGEST_SQL = f"""
 SELECT legId, searchDate, flightDate, startingAirport, destinationAirport, travelDuration,

@@ -382,7 +382,7 @@ def run_connection_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connection_hubs(_it(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results stated as DuckDB SQL ---------------------------------------
 
 _CLEAN = f"({CLEAN_ITINERARIES_SQL})"
 _VALID = f"({VALID_ITINERARIES_SQL})"

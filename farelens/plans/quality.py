@@ -117,7 +117,7 @@ def run_itinerary_quality_report(spark: SparkSession, tables_dir: str) -> DataFr
     return itinerary_quality_report(_it(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results stated as DuckDB SQL ---------------------------------------
 
 DUPLICATE_ITINERARY_ROWS_SQL = """
 SELECT startingAirport, destinationAirport, sum(c) AS rows, count(*) AS distinctRows, sum(c) - count(*) AS extraCopies

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the reports.
+"""DuckDB SQL fragments shared by the SQL statements of the reports.
 
 Each report module states its results a second time as DuckDB SQL over views
 named after the input tables; the tests run both and compare."""

@@ -194,7 +194,7 @@ def run_streaming_latest_answers(spark: SparkSession, tables_dir: str) -> DataFr
     return latest_answers_stream(spark, tables_dir, questions, log, checkpoint, glob="responses.parquet")
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results stated as DuckDB SQL ---------------------------------------
 
 STREAMING_ROUTE_COUNTS_SQL = """
 SELECT startingAirport, destinationAirport, count(*) AS numFlights FROM itineraries GROUP BY ALL

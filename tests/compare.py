@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB results of the reference SQL."""
+"""Helpers to compare Spark results with DuckDB running the SQL statement of a report."""
 
 from __future__ import annotations
 
@@ -50,10 +50,10 @@ def normalize(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in row) for row in rows), key=_key)
 
 
-def assert_same_rows(spark_rows, oracle_rows, rel: float = 1e-9) -> None:
+def assert_same_rows(spark_rows, sql_rows, rel: float = 1e-9) -> None:
     left = normalize(tuple(r) for r in spark_rows)
-    right = normalize(oracle_rows)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs oracle {len(right)}"
+    right = normalize(sql_rows)
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
     for a, b in zip(left, right):
         assert len(a) == len(b), (a, b)
         for x, y in zip(a, b):
