@@ -2,8 +2,10 @@
 
 Layout below ``store_path``:
 
-* ``snapshots/version=N/`` -- the whole table after merge ``N`` (Parquet);
-* ``ledger/`` -- append-only rows ``(searchDate, version)`` of merged days.
+* ``snapshots/<id>/`` -- the whole table after one merge (Parquet), in a folder
+  of its own for every merge attempt;
+* ``ledger/`` -- append-only rows ``(searchDate, version, snapshot)`` naming,
+  for each merged day, the merge version and the snapshot folder it produced.
 
 A merge reads the latest snapshot, folds in the clean offers of search days not
 yet in the ledger (lowest fare: the lesser; ``lastSearchDate``: the later), and
@@ -16,6 +18,7 @@ read back from storage, which cuts the lineage between merges.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +44,11 @@ STORE_SCHEMA = T.StructType(
 )
 
 LEDGER_SCHEMA = T.StructType(
-    [T.StructField("searchDate", T.DateType()), T.StructField("version", T.LongType())]
+    [
+        T.StructField("searchDate", T.DateType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("snapshot", T.StringType()),
+    ]
 )
 
 
@@ -58,52 +65,64 @@ def _ledger(spark: SparkSession, store_path: str) -> DataFrame | None:
     return _read_or_none(spark, f"{store_path}/ledger", LEDGER_SCHEMA)
 
 
-def current_version(spark: SparkSession, store_path: str) -> int:
+def _latest(spark: SparkSession, store_path: str) -> tuple[int, str | None]:
     ledger = _ledger(spark, store_path)
     if ledger is None:
-        return 0
-    return ledger.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        return 0, None
+    row = ledger.agg(F.max(F.struct("version", "snapshot")).alias("_l")).first()["_l"]
+    return (0, None) if row is None else (row["version"], row["snapshot"])
+
+
+def current_version(spark: SparkSession, store_path: str) -> int:
+    return _latest(spark, store_path)[0]
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The table as of the latest merge (empty before the first one)."""
-    version = current_version(spark, store_path)
-    if version == 0:
+    _, snapshot = _latest(spark, store_path)
+    if snapshot is None:
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/snapshots/version={version}")
+    return spark.read.schema(STORE_SCHEMA).parquet(snapshot)
 
 
-def _pending(spark: SparkSession, store_path: str, days: Iterable[dt.date]) -> tuple[list[dt.date], int]:
-    """Days not yet in the ledger, in ascending order, and the current version."""
+def _pending(spark: SparkSession, store_path: str, days: Iterable[dt.date]) -> tuple[list[dt.date], int, str | None]:
+    """Days not yet in the ledger (ascending), the current version and its snapshot."""
     days = sorted(set(days))
     ledger = _ledger(spark, store_path)
     if ledger is None:
-        return days, 0
+        return days, 0, None
     summary = ledger.agg(
-        F.coalesce(F.max("version"), F.lit(0)).alias("version"),
+        F.max(F.struct("version", "snapshot")).alias("latest"),
         F.collect_set(F.when(F.col("searchDate").isin(days), F.col("searchDate"))).alias("done"),
     ).first()
     done = set(summary["done"])
-    return [day for day in days if day not in done], summary["version"]
+    latest = summary["latest"]
+    version, snapshot = (0, None) if latest is None else (latest["version"], latest["snapshot"])
+    return [day for day in days if day not in done], version, snapshot
 
 
-def _merge(spark: SparkSession, store_path: str, itineraries: DataFrame, days: list[dt.date], version: int) -> int:
+def _merge(
+    spark: SparkSession, store_path: str, itineraries: DataFrame, days: list[dt.date], version: int, snapshot: str | None
+) -> tuple[int, str]:
     offers = clean_itineraries(itineraries.where(F.col("searchDate").isin(days)), distinct=False)
     batch = offers.groupBy(*KEY).agg(F.min("totalFare").alias("_fare"), F.max("searchDate").alias("_last"))
-    if version == 0:
+    if snapshot is None:
         old = spark.createDataFrame([], STORE_SCHEMA)
     else:
-        old = spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/snapshots/version={version}")
+        old = spark.read.schema(STORE_SCHEMA).parquet(snapshot)
     merged = old.join(batch, KEY, "full_outer").select(
         *KEY,
         F.least("lowestFare", "_fare").alias("lowestFare"),
         F.greatest("lastSearchDate", "_last").alias("lastSearchDate"),
     )
     new_version = version + 1
-    merged.write.mode("errorifexists").parquet(f"{store_path}/snapshots/version={new_version}")
-    entries = spark.createDataFrame([(day, new_version) for day in days], LEDGER_SCHEMA)
+    # A fresh folder per attempt: a merge that died before its ledger entry
+    # leaves an unreferenced folder and never blocks the next attempt.
+    new_snapshot = f"{store_path}/snapshots/{new_version:08d}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(new_snapshot)
+    entries = spark.createDataFrame([(day, new_version, new_snapshot) for day in days], LEDGER_SCHEMA)
     entries.write.mode("append").parquet(f"{store_path}/ledger")
-    return new_version
+    return new_version, new_snapshot
 
 
 def merge_search_days(
@@ -111,10 +130,10 @@ def merge_search_days(
 ) -> int:
     """Merge the clean offers of ``days`` into the store; returns the version
     now current.  Days already merged are skipped."""
-    pending, version = _pending(spark, store_path, days)
+    pending, version, snapshot = _pending(spark, store_path, days)
     if not pending:
         return version
-    return _merge(spark, store_path, itineraries, pending, version)
+    return _merge(spark, store_path, itineraries, pending, version, snapshot)[0]
 
 
 def search_days(itineraries: DataFrame) -> list[dt.date]:
@@ -129,9 +148,10 @@ def merge_all_days(
     """Merge every search day in ascending order, ``days_per_merge`` days per
     merge (1 is the daily job; a backfill may take several days at once, which
     gives the same table because both merge rules are order-free)."""
-    pending, version = _pending(spark, store_path, search_days(itineraries))
+    pending, version, snapshot = _pending(spark, store_path, search_days(itineraries))
     for start in range(0, len(pending), days_per_merge):
-        version = _merge(spark, store_path, itineraries, pending[start : start + days_per_merge], version)
+        chunk = pending[start : start + days_per_merge]
+        version, snapshot = _merge(spark, store_path, itineraries, chunk, version, snapshot)
     return read_store(spark, store_path)
 
 

@@ -99,3 +99,22 @@ def test_daily_merge_replay_is_a_no_op(spark, sf001, tmp_path):
         F.min("totalFare").alias("lowestFare"), F.max("searchDate").alias("lastSearchDate")
     )
     assert _rows(got) == _rows(expected)
+
+
+def test_daily_merge_ignores_an_unrecorded_snapshot(spark, sf001, tmp_path):
+    itineraries = read_table(spark, sf001, "itineraries")
+    store = str(tmp_path / "store")
+    days = daily_merge.search_days(itineraries)[:3]
+    daily_merge.merge_search_days(spark, store, itineraries, days[:1])
+    # What a merge that died before its ledger entry leaves behind.
+    spark.createDataFrame([("ZZZ", "ZZZ", None, 1.0, None)], daily_merge.STORE_SCHEMA).write.parquet(
+        f"{store}/snapshots/00000002-interrupted"
+    )
+    daily_merge.merge_search_days(spark, store, itineraries, days[1:])
+    got = daily_merge.read_store(spark, store)
+    assert got.where("startingAirport = 'ZZZ'").count() == 0
+    rows = clean_itineraries(itineraries.where(F.col("searchDate").isin(days)), distinct=False)
+    expected = rows.groupBy("startingAirport", "destinationAirport", "flightDate").agg(
+        F.min("totalFare").alias("lowestFare"), F.max("searchDate").alias("lastSearchDate")
+    )
+    assert _rows(got) == _rows(expected)
