@@ -293,6 +293,21 @@ def connection_hubs(itineraries: DataFrame) -> DataFrame:
     )
 
 
+def route_fare_trend(itineraries: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median clean fare per route and flight week (weeks start on Monday),
+    with the change from the route's previous week present.  The median is an
+    approximate quantile sketch per route and week; the window runs over one
+    row per week."""
+    rows = clean_itineraries(itineraries).select(*ROUTE, F.date_trunc("week", "flightDate").cast("date").alias("week"), "totalFare")
+    weekly = rows.groupBy(*ROUTE, "week").agg(
+        F.count(F.lit(1)).alias("offers"), F.percentile_approx("totalFare", 0.5, accuracy).alias("medianFare")
+    )
+    previous = F.lag("medianFare").over(Window.partitionBy(*ROUTE).orderBy("week"))
+    return weekly.select(
+        *ROUTE, "week", "offers", "medianFare", previous.alias("previousMedianFare"), (F.col("medianFare") - previous).alias("change")
+    )
+
+
 # -- jobs ------------------------------------------------------------------------
 
 def _it(spark, tables_dir):
@@ -378,6 +393,10 @@ def run_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fare_outliers(_it(spark, tables_dir))
 
 
+def run_route_fare_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_fare_trend(_it(spark, tables_dir))
+
+
 def run_connection_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connection_hubs(_it(spark, tables_dir))
 

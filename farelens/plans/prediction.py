@@ -159,6 +159,23 @@ def buy_or_wait(itineraries: DataFrame) -> DataFrame:
     )
 
 
+def fare_prediction_quality(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
+    """Held-out mean absolute error per route of ``fare_prediction`` and of the
+    route-mean baseline, to watch where the model helps."""
+    model = fare_prediction(itineraries, train_before).select(*ROUTE, F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e"))
+    base = route_mean_baseline(itineraries, train_before).select(
+        *ROUTE, F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e")
+    )
+    model_stats = model.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("rows"), F.avg("_e").alias("modelError"))
+    base_stats = base.groupBy(*ROUTE).agg(F.avg("_e").alias("baselineError"))
+    joined = model_stats.join(base_stats, ROUTE)
+    return joined.withColumn("improvement", F.col("baselineError") - F.col("modelError"))
+
+
+def run_fare_prediction_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fare_prediction_quality(read_table(spark, tables_dir, "itineraries"))
+
+
 def run_fare_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fare_prediction(read_table(spark, tables_dir, "itineraries"))
 

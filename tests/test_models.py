@@ -36,3 +36,24 @@ def test_buy_or_wait_covers_every_route_date(spark, sf001):
     assert {r.advice for r in advice.select("advice").distinct().collect()} <= {"buy", "wait"}
     bad = advice.where((F.col("dropProbability") < 0) | (F.col("dropProbability") > 1))
     assert bad.count() == 0
+
+
+def test_prediction_quality_per_route(spark, sf001):
+    itineraries = read_table(spark, sf001, "itineraries")
+    quality = prediction.fare_prediction_quality(itineraries)
+    totals = quality.agg(F.sum("rows").alias("n"), F.sum(F.col("rows") * F.col("modelError")).alias("m"),
+                         F.sum(F.col("rows") * F.col("baselineError")).alias("b")).first()
+    assert totals.n == prediction.fare_prediction(itineraries).count()
+    assert totals.m < totals.b
+
+
+def test_route_fare_trend_weeks(spark, sf001):
+    from farelens.operators.cleaning import clean_itineraries
+    from farelens.plans import insights
+
+    itineraries = read_table(spark, sf001, "itineraries")
+    trend = insights.route_fare_trend(itineraries)
+    assert trend.where(F.dayofweek("week") != 2).count() == 0
+    assert trend.agg(F.sum("offers")).first()[0] == clean_itineraries(itineraries).count()
+    first_weeks = trend.where(F.col("previousMedianFare").isNull()).select("startingAirport", "destinationAirport")
+    assert first_weeks.count() == first_weeks.distinct().count()
