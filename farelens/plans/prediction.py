@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.operators.cleaning import clean_itineraries
-from farelens.operators.routes import DESTINATION, ORIGIN, ROUTE
+from farelens.operators.routes import ROUTE
 from farelens.sources.tables import read_table
 
 TRAIN_BEFORE = dt.date(2022, 9, 1)

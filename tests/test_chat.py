@@ -12,7 +12,6 @@ import pytest
 
 from farelens.plans import chat
 from farelens.sources.jsonlines import jsonl_records, lines_of_folder
-from farelens.sources.tables import read_table
 
 
 def _canonical(text):
