@@ -67,12 +67,16 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return normalized.where(keys_present & dates_present & fare_present & rules)
 
 
-def clean_itineraries(raw: DataFrame, distinct: bool = True) -> DataFrame:
+def clean_itineraries(raw: DataFrame, distinct: bool = True, prepared: bool = False) -> DataFrame:
     """Normalised valid rows; with ``distinct`` exact repeats count once.
 
     Pass ``distinct=False`` for reports that only take minima or distinct
     counts, where repeats cannot change the result: that skips a full-row
-    shuffle."""
+    shuffle.  Pass ``prepared=True`` when ``raw`` already is a clean table
+    written by :func:`farelens.plans.ingest.write_clean_itineraries`: it is
+    used as it is, so a pipeline removes repeats once for all reports."""
+    if prepared:
+        return raw
     rows = valid_rows(raw)
     return rows.dropDuplicates() if distinct else rows
 

@@ -52,6 +52,13 @@ def itinerary_rejects(raw: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull())
 
 
+def write_clean_itineraries(raw: DataFrame, path: str) -> None:
+    """Writes every source column of the clean, de-duplicated rows to the new
+    folder ``path``.  Reports called with ``prepared=True`` on this table skip
+    their own cleaning, so the repeat-removal shuffle runs once per load."""
+    clean_itineraries(raw).write.mode("errorifexists").parquet(path)
+
+
 def write_ingest(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Writes the quarantine and the clean table as Parquet.  Both paths must
     be new: a rerun on the same input writes the same rows to new paths."""

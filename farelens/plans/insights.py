@@ -32,18 +32,18 @@ def _lead_days() -> Column:
     return F.datediff("flightDate", "searchDate")
 
 
-def lead_time_fare_curve(itineraries: DataFrame) -> DataFrame:
+def lead_time_fare_curve(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Offers, lowest and exact mean fare per route and days booked ahead."""
-    rows = clean_itineraries(itineraries).select(*ROUTE, _lead_days().alias("leadDays"), "totalFare")
+    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, _lead_days().alias("leadDays"), "totalFare")
     return fare_summary(rows, [*ROUTE, "leadDays"], extra=[F.count(F.lit(1)).alias("offers")]).select(
         *ROUTE, "leadDays", "offers", "lowestFare", "averageFare"
     )
 
 
-def best_booking_lead(itineraries: DataFrame) -> DataFrame:
+def best_booking_lead(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Per route, the lead time with the lowest mean fare (ties: fewest days)
     and the route's overall exact mean fare."""
-    rows = clean_itineraries(itineraries).select(*ROUTE, _lead_days().alias("leadDays"), cents("totalFare").alias("_c"))
+    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, _lead_days().alias("leadDays"), cents("totalFare").alias("_c"))
     curve = rows.groupBy(*ROUTE, "leadDays").agg(F.sum("_c").alias("_s"), F.count(F.lit(1)).alias("_n"))
     curve = curve.withColumn("_avg", mean_from_parts("_s", "_n"))
     per_route = curve.groupBy(*ROUTE).agg(
@@ -59,10 +59,10 @@ def best_booking_lead(itineraries: DataFrame) -> DataFrame:
     )
 
 
-def weekday_fare_profile(itineraries: DataFrame) -> DataFrame:
+def weekday_fare_profile(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Offers, lowest and mean fare per route and departure weekday, flagging
     the weekday with the lowest mean (ties: earliest weekday from Monday)."""
-    rows = clean_itineraries(itineraries).select(
+    rows = clean_itineraries(itineraries, prepared=prepared).select(
         *ROUTE, weekday_name("flightDate").alias("dayOfWeek"), weekday_number("flightDate").alias("_wd"), "totalFare"
     )
     profile = fare_summary(rows, [*ROUTE, "dayOfWeek", "_wd"], extra=[F.count(F.lit(1)).alias("offers")])
@@ -82,11 +82,11 @@ def _daily_minima(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys, "flightDate").agg(F.min("totalFare").alias("lowestFare"))
 
 
-def cheapest_day_per_route(itineraries: DataFrame) -> DataFrame:
+def cheapest_day_per_route(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Per route: the lowest fare, its earliest flight date and weekday, and
     how many dates reach it.  Repeats cannot change minima, so no repeat
     removal is needed."""
-    daily = _daily_minima(clean_itineraries(itineraries, distinct=False), ROUTE)
+    daily = _daily_minima(clean_itineraries(itineraries, distinct=False, prepared=prepared), ROUTE)
     route_min = F.min("lowestFare").over(Window.partitionBy(*ROUTE))
     at_min = daily.withColumn("_min", route_min).where(F.col("lowestFare") == F.col("_min"))
     best = at_min.groupBy(*ROUTE).agg(
@@ -97,10 +97,10 @@ def cheapest_day_per_route(itineraries: DataFrame) -> DataFrame:
     return best.select(*ROUTE, "lowestFare", "flightDate", weekday_name("flightDate").alias("dayOfWeek"), "datesAtLowest")
 
 
-def fare_history_by_search_day(itineraries: DataFrame) -> DataFrame:
+def fare_history_by_search_day(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Lowest fare per route and search day with the change from the route's
     previous search day.  The window runs over one row per search day."""
-    rows = clean_itineraries(itineraries).select(*ROUTE, "searchDate", "totalFare")
+    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, "searchDate", "totalFare")
     days = rows.groupBy(*ROUTE, "searchDate").agg(
         F.count(F.lit(1)).alias("offers"), F.min("totalFare").alias("lowestFare")
     )
@@ -115,11 +115,11 @@ def fare_history_by_search_day(itineraries: DataFrame) -> DataFrame:
     )
 
 
-def price_drops(itineraries: DataFrame) -> DataFrame:
+def price_drops(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Leg and flight-date fares that fell since the previous search of the
     same leg and date.  Rows are first reduced to one fare per leg, date and
     search day; the window then sees at most one row per search day."""
-    rows = clean_itineraries(itineraries).select("legId", "flightDate", "searchDate", *ROUTE, "totalFare")
+    rows = clean_itineraries(itineraries, prepared=prepared).select("legId", "flightDate", "searchDate", *ROUTE, "totalFare")
     fares = rows.groupBy("legId", "flightDate", "searchDate", *ROUTE).agg(F.min("totalFare").alias("fare"))
     series = Window.partitionBy("legId", "flightDate").orderBy("searchDate")
     with_previous = fares.select(
@@ -151,23 +151,23 @@ def _split_means(df: DataFrame, flag: Column, yes: str, no: str) -> DataFrame:
     )
 
 
-def nonstop_premium(itineraries: DataFrame) -> DataFrame:
+def nonstop_premium(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Mean fare of nonstop against connecting offers per route."""
-    stats = _split_means(clean_itineraries(itineraries), F.col("isNonStop"), "nonstop", "connecting")
+    stats = _split_means(clean_itineraries(itineraries, prepared=prepared), F.col("isNonStop"), "nonstop", "connecting")
     return stats.withColumn("premium", F.col("nonstopAverageFare") - F.col("connectingAverageFare"))
 
 
-def basic_economy_discount(itineraries: DataFrame) -> DataFrame:
+def basic_economy_discount(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """How much cheaper basic economy is than other offers, per route."""
-    stats = _split_means(clean_itineraries(itineraries), F.col("isBasicEconomy"), "basic", "other")
+    stats = _split_means(clean_itineraries(itineraries, prepared=prepared), F.col("isBasicEconomy"), "basic", "other")
     stats = stats.where((F.col("basicOffers") > 0) & (F.col("otherOffers") > 0))
     discount = F.when(F.col("otherAverageFare") != 0, 1 - F.col("basicAverageFare") / F.col("otherAverageFare"))
     return stats.select(*ROUTE, "basicAverageFare", "otherAverageFare", discount.alias("discount"))
 
 
-def refundable_premium(itineraries: DataFrame) -> DataFrame:
+def refundable_premium(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Extra paid for refundable fares over non-refundable ones, per route."""
-    stats = _split_means(clean_itineraries(itineraries), F.col("isRefundable"), "refundable", "other")
+    stats = _split_means(clean_itineraries(itineraries, prepared=prepared), F.col("isRefundable"), "refundable", "other")
     stats = stats.where((F.col("refundableOffers") > 0) & (F.col("otherOffers") > 0))
     return stats.select(
         *ROUTE,
@@ -177,9 +177,9 @@ def refundable_premium(itineraries: DataFrame) -> DataFrame:
     )
 
 
-def airline_share_by_origin(itineraries: DataFrame) -> DataFrame:
+def airline_share_by_origin(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Each first-segment airline's share of the offers leaving each origin."""
-    rows = clean_itineraries(itineraries).where(F.col("airlineName").isNotNull())
+    rows = clean_itineraries(itineraries, prepared=prepared).where(F.col("airlineName").isNotNull())
     counts = rows.groupBy(ORIGIN, first_segment("airlineName").alias("airline")).agg(
         F.count(F.lit(1)).alias("offers")
     )
@@ -187,9 +187,9 @@ def airline_share_by_origin(itineraries: DataFrame) -> DataFrame:
     return counts.select(ORIGIN, "airline", "offers", (F.col("offers") / total).alias("share"))
 
 
-def monthly_lowest_fare(itineraries: DataFrame) -> DataFrame:
+def monthly_lowest_fare(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Lowest fare, its earliest date and the exact mean per route and month."""
-    rows = clean_itineraries(itineraries).select(*ROUTE, "flightDate", "totalFare")
+    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, "flightDate", "totalFare")
     daily = rows.groupBy(*ROUTE, "flightDate").agg(
         F.min("totalFare").alias("_min"), F.sum(cents("totalFare")).alias("_s"), F.count(F.lit(1)).alias("_n")
     )
@@ -205,10 +205,10 @@ def monthly_lowest_fare(itineraries: DataFrame) -> DataFrame:
     )
 
 
-def best_time_to_buy_all_routes(itineraries: DataFrame, max_minutes: int = 240, as_of=AS_OF) -> DataFrame:
+def best_time_to_buy_all_routes(itineraries: DataFrame, max_minutes: int = 240, as_of=AS_OF, prepared: bool = False) -> DataFrame:
     """Daily lowest fare, weekday and lead time for every route, keeping
     offers whose strict ISO duration is at most ``max_minutes``."""
-    rows = clean_itineraries(itineraries, distinct=False)
+    rows = clean_itineraries(itineraries, distinct=False, prepared=prepared)
     rows = rows.where(iso_minutes("travelDuration") <= max_minutes)
     daily = _daily_minima(rows, ROUTE)
     return daily.select(
@@ -220,10 +220,10 @@ def best_time_to_buy_all_routes(itineraries: DataFrame, max_minutes: int = 240,
     )
 
 
-def cheapest_airline_wins(itineraries: DataFrame) -> DataFrame:
+def cheapest_airline_wins(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """How often each airline (as stored) holds the lowest fare of a route and
     flight date, and how many of those wins are shared."""
-    rows = clean_itineraries(itineraries, distinct=False).where(F.col("airlineName").isNotNull())
+    rows = clean_itineraries(itineraries, distinct=False, prepared=prepared).where(F.col("airlineName").isNotNull())
     rows = rows.select(*ROUTE, "flightDate", "totalFare", "airlineName")
     minima = _daily_minima(rows, ROUTE)
     keys = [*ROUTE, "flightDate"]
@@ -240,12 +240,12 @@ def cheapest_airline_wins(itineraries: DataFrame) -> DataFrame:
     )
 
 
-def origin_destination_fare_matrix(itineraries: DataFrame, airports=MAIN_AIRPORTS) -> DataFrame:
+def origin_destination_fare_matrix(itineraries: DataFrame, airports=MAIN_AIRPORTS, prepared: bool = False) -> DataFrame:
     """Lowest fare from each main origin (rows) to each main destination
     (columns).  The pivot values are given, so Spark needs no extra pass to
     discover them."""
     airports = list(airports)
-    rows = clean_itineraries(itineraries, distinct=False).where(
+    rows = clean_itineraries(itineraries, distinct=False, prepared=prepared).where(
         F.col(ORIGIN).isin(airports) & F.col(DESTINATION).isin(airports) & (F.col(ORIGIN) != F.col(DESTINATION))
     )
     matrix = rows.groupBy(ORIGIN).pivot(DESTINATION, airports).agg(F.min("totalFare"))
@@ -255,18 +255,18 @@ def origin_destination_fare_matrix(itineraries: DataFrame, airports=MAIN_AIRPORT
     return full.select(ORIGIN, *[F.col(code).cast("double").alias(code) for code in airports])
 
 
-def seat_scarcity_fares(itineraries: DataFrame) -> DataFrame:
+def seat_scarcity_fares(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Offers, exact mean and lowest fare per route and seats remaining."""
-    rows = clean_itineraries(itineraries).where(F.col("seatsRemaining").isNotNull())
+    rows = clean_itineraries(itineraries, prepared=prepared).where(F.col("seatsRemaining").isNotNull())
     stats = fare_summary(rows, [*ROUTE, "seatsRemaining"], extra=[F.count(F.lit(1)).alias("offers")])
     return stats.select(*ROUTE, "seatsRemaining", "offers", "averageFare", "lowestFare")
 
 
-def fare_outliers(itineraries: DataFrame, threshold: float = 3.0) -> DataFrame:
+def fare_outliers(itineraries: DataFrame, threshold: float = 3.0, prepared: bool = False) -> DataFrame:
     """Clean offers more than ``threshold`` population standard deviations
     from their route's exact mean fare.  Route statistics are one row per
     route and are joined back (AQE broadcasts them when small)."""
-    rows = clean_itineraries(itineraries).select("legId", "searchDate", "flightDate", *ROUTE, "totalFare")
+    rows = clean_itineraries(itineraries, prepared=prepared).select("legId", "searchDate", "flightDate", *ROUTE, "totalFare")
     stats = rows.groupBy(*ROUTE).agg(
         mean_from_parts(F.sum(cents("totalFare")), F.count(F.lit(1))).alias("_m"),
         F.stddev_pop("totalFare").alias("_s"),
@@ -279,10 +279,10 @@ def fare_outliers(itineraries: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def connection_hubs(itineraries: DataFrame) -> DataFrame:
+def connection_hubs(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Connection airports (every segment arrival but the last): itineraries
     through each, distinct routes and exact mean fare."""
-    rows = clean_itineraries(itineraries).select(*ROUTE, "totalFare", "segmentsArrivalAirportCode")
+    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, "totalFare", "segmentsArrivalAirportCode")
     parts = F.split(F.col("segmentsArrivalAirportCode"), r"\|\|", -1)
     hubs = F.array_distinct(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))))
     exploded = rows.select(*ROUTE, "totalFare", F.explode(hubs).alias("hub"))
@@ -293,12 +293,12 @@ def connection_hubs(itineraries: DataFrame) -> DataFrame:
     )
 
 
-def route_fare_trend(itineraries: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def route_fare_trend(itineraries: DataFrame, accuracy: int = 10_000, prepared: bool = False) -> DataFrame:
     """Median clean fare per route and flight week (weeks start on Monday),
     with the change from the route's previous week present.  The median is an
     approximate quantile sketch per route and week; the window runs over one
     row per week."""
-    rows = clean_itineraries(itineraries).select(*ROUTE, F.date_trunc("week", "flightDate").cast("date").alias("week"), "totalFare")
+    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, F.date_trunc("week", "flightDate").cast("date").alias("week"), "totalFare")
     weekly = rows.groupBy(*ROUTE, "week").agg(
         F.count(F.lit(1)).alias("offers"), F.percentile_approx("totalFare", 0.5, accuracy).alias("medianFare")
     )

@@ -96,20 +96,20 @@ def predict_fares(rows: DataFrame, model: tuple[DataFrame, DataFrame, list[DataF
     return scored.withColumn("predictedFare", F.greatest(F.coalesce(F.col("_pred"), F.lit(0.0)), F.lit(0.0)))
 
 
-def fare_prediction(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
+def fare_prediction(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False) -> DataFrame:
     """Predicted total fare for every clean row searched on or after
     ``train_before``, from a model fitted on the rows searched before it."""
-    clean = fare_features(clean_itineraries(itineraries))
+    clean = fare_features(clean_itineraries(itineraries, prepared=prepared))
     train = clean.where(F.col("searchDate") < F.lit(train_before))
     score = clean.where(F.col("searchDate") >= F.lit(train_before))
     scored = predict_fares(score, fit_fare_model(train))
     return scored.select("legId", "searchDate", "flightDate", *ROUTE, "totalFare", "predictedFare")
 
 
-def route_mean_baseline(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
+def route_mean_baseline(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False) -> DataFrame:
     """The baseline to beat: the training mean fare of the row's route, the
     overall training mean for routes without training rows."""
-    clean = clean_itineraries(itineraries)
+    clean = clean_itineraries(itineraries, prepared=prepared)
     train = clean.where(F.col("searchDate") < F.lit(train_before))
     score = clean.where(F.col("searchDate") >= F.lit(train_before))
     route_means = train.groupBy(*ROUTE).agg(F.avg("totalFare").alias("_route"))
@@ -124,9 +124,9 @@ def mean_absolute_error(scored: DataFrame) -> DataFrame:
     return scored.agg(F.avg(F.abs(F.col("totalFare") - F.col("predictedFare"))).alias("mae"))
 
 
-def buy_or_wait(itineraries: DataFrame) -> DataFrame:
+def buy_or_wait(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Advice per route and flight date for its latest search day."""
-    rows = clean_itineraries(itineraries).select(*ROUTE, "flightDate", "searchDate", "totalFare")
+    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, "flightDate", "searchDate", "totalFare")
     daily = rows.groupBy(*ROUTE, "flightDate", "searchDate").agg(F.min("totalFare").alias("fare"))
     series = Window.partitionBy(*ROUTE, "flightDate").orderBy("searchDate")
     later = series.rowsBetween(1, Window.unboundedFollowing)
@@ -159,11 +159,11 @@ def buy_or_wait(itineraries: DataFrame) -> DataFrame:
     )
 
 
-def fare_prediction_quality(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
+def fare_prediction_quality(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False) -> DataFrame:
     """Held-out mean absolute error per route of ``fare_prediction`` and of the
     route-mean baseline, to watch where the model helps."""
-    model = fare_prediction(itineraries, train_before).select(*ROUTE, F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e"))
-    base = route_mean_baseline(itineraries, train_before).select(
+    model = fare_prediction(itineraries, train_before, prepared).select(*ROUTE, F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e"))
+    base = route_mean_baseline(itineraries, train_before, prepared).select(
         *ROUTE, F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e")
     )
     model_stats = model.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("rows"), F.avg("_e").alias("modelError"))
