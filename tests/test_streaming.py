@@ -118,3 +118,17 @@ def test_daily_merge_ignores_an_unrecorded_snapshot(spark, sf001, tmp_path):
         F.min("totalFare").alias("lowestFare"), F.max("searchDate").alias("lastSearchDate")
     )
     assert _rows(got) == _rows(expected)
+
+
+def test_compaction_keeps_the_table(spark, landing, tmp_path):
+    from farelens.streaming.upsert_log import compact
+
+    paths, whole = landing
+    folder, log, checkpoint = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "cp")
+    os.makedirs(folder)
+    _arrive(paths, folder, [0, 1])
+    jobs.route_counts_stream(spark, folder, log, checkpoint, max_files_per_trigger=1)
+    assert compact(spark, log, jobs.ROUTE_COUNT_SCHEMA, ["startingAirport", "destinationAirport"]) == 1
+    _arrive(paths, folder, [2, 3])
+    got = jobs.route_counts_stream(spark, folder, log, checkpoint, max_files_per_trigger=1)
+    assert _rows(got) == _rows(fares.route_counts(whole))
