@@ -1,4 +1,4 @@
-"""Fare statistics per group: lowest fare, exact mean and the cheapest airline."""
+"""Fare statistics per group: lowest fare and exact mean."""
 
 from __future__ import annotations
 
@@ -40,35 +40,3 @@ def fare_summary(
         mean_from_parts("_cents", "_n").alias(mean),
         *extra_names,
     )
-
-
-def cheapest_value(
-    df: DataFrame,
-    keys: Iterable[str],
-    lowest: DataFrame,
-    value: str,
-    lowest_col: str = "lowestFare",
-    fare: str = "totalFare",
-    out: str | None = None,
-) -> DataFrame:
-    """Smallest ``value`` (code-point order, NULL only if every tied row has
-    NULL) among the rows of each group whose fare equals the group's lowest.
-
-    Done as a join back of the per-group minima instead of ``min(struct)``:
-    the heavy pass stays a hash aggregate and only rows at the minimum reach
-    the (sort based) string aggregate.  AQE broadcasts the minima when small."""
-    keys = list(keys)
-    rows = df.select(*keys, fare, value).alias("d")
-    mins = lowest.select(*keys, lowest_col).where(F.col(lowest_col).isNotNull()).alias("m")
-    same_group = [F.col(f"d.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys]
-    at_min = rows.join(mins, _all(same_group + [F.col(f"d.{fare}") == F.col(f"m.{lowest_col}")]))
-    return at_min.groupBy(*[F.col(f"d.{k}").alias(k) for k in keys]).agg(
-        F.min(F.col(f"d.{value}")).alias(out or value)
-    )
-
-
-def _all(terms: list[Column]) -> Column:
-    condition = terms[0]
-    for term in terms[1:]:
-        condition = condition & term
-    return condition

@@ -10,14 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens import workspace
 from farelens.functions.dates import booking_lead_days, weekday_name
 from farelens.functions.durations import duration_minutes, iso_minutes, positional_minutes
-from farelens.operators.fares import cheapest_value, fare_summary
+from farelens.functions.money import cents, mean_from_parts
+from farelens.operators.fares import fare_summary
 from farelens.plans.sql_fragments import exact_mean_sql, iso_minutes_sql, positional_minutes_sql
 from farelens.operators.routes import (
     DESTINATION,
@@ -80,22 +81,27 @@ def route_fare_stats(itineraries: DataFrame) -> DataFrame:
 
 def cheapest_airline_by_destination(itineraries: DataFrame) -> DataFrame:
     """Per route: lowest fare, the airline offering it (smallest name on a
-    tie) and the exact mean fare."""
+    tie, NULL only when every tied row has none) and the exact mean fare.
+
+    One pass over the rows: a hash aggregate per route and airline name (with
+    a partial step in every task), then the airline is picked from that small
+    aggregate, whose groups hold one row per airline name of a route."""
     rows = itineraries.select(*ROUTE, "totalFare", "airlineName")
-    stats = fare_summary(rows, ROUTE, lowest="cheapestFare")
-    airline = cheapest_value(rows, ROUTE, stats, "airlineName", lowest_col="cheapestFare", out="cheapestAirline")
-    joined = stats.alias("s").join(
-        airline.alias("a"),
-        F.col("s.startingAirport").eqNullSafe(F.col("a.startingAirport"))
-        & F.col("s.destinationAirport").eqNullSafe(F.col("a.destinationAirport")),
-        "left",
+    per_airline = rows.groupBy(*ROUTE, "airlineName").agg(
+        F.min("totalFare").alias("_min"),
+        F.sum(cents("totalFare")).alias("_cents"),
+        F.count("totalFare").alias("_n"),
+    )
+    route_min = F.min("_min").over(Window.partitionBy(*ROUTE))
+    marked = per_airline.withColumn("_at_min", F.col("_min") == route_min)
+    per_route = marked.groupBy(*ROUTE).agg(
+        F.min("_min").alias("cheapestFare"),
+        F.min(F.when(F.col("_at_min"), F.col("airlineName"))).alias("cheapestAirline"),
+        F.sum("_cents").alias("_cents"),
+        F.sum("_n").alias("_n"),
     )
-    return joined.select(
-        F.col("s.startingAirport").alias(ORIGIN),
-        F.col("s.destinationAirport").alias(DESTINATION),
-        "cheapestFare",
-        "cheapestAirline",
-        "averageFare",
+    return per_route.select(
+        *ROUTE, "cheapestFare", "cheapestAirline", mean_from_parts("_cents", "_n").alias("averageFare")
     )
 
 

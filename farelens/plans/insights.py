@@ -222,19 +222,18 @@ def best_time_to_buy_all_routes(itineraries: DataFrame, max_minutes: int = 240,
 
 def cheapest_airline_wins(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """How often each airline (as stored) holds the lowest fare of a route and
-    flight date, and how many of those wins are shared."""
+    flight date, and how many of those wins are shared.
+
+    Rows are reduced once to the lowest fare per route, date and airline; the
+    winners of a route-date are then found within that small aggregate, so
+    raw rows are never joined back."""
     rows = clean_itineraries(itineraries, distinct=False, prepared=prepared).where(F.col("airlineName").isNotNull())
-    rows = rows.select(*ROUTE, "flightDate", "totalFare", "airlineName")
-    minima = _daily_minima(rows, ROUTE)
     keys = [*ROUTE, "flightDate"]
-    winners = (
-        rows.join(minima, keys)
-        .where(F.col("totalFare") == F.col("lowestFare"))
-        .select(*keys, "airlineName")
-        .distinct()
-    )
-    shared = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
-    flagged = winners.withColumn("_shared", shared)
+    per_airline = rows.groupBy(*keys, "airlineName").agg(F.min("totalFare").alias("_fare"))
+    route_date = Window.partitionBy(*keys)
+    with_best = per_airline.withColumn("_best", F.min("_fare").over(route_date))
+    winners = with_best.where(F.col("_fare") == F.col("_best"))
+    flagged = winners.withColumn("_shared", F.count(F.lit(1)).over(route_date) > 1)
     return flagged.groupBy(ORIGIN, "airlineName").agg(
         F.count(F.lit(1)).alias("wins"), F.count(F.when(F.col("_shared"), F.lit(1))).alias("sharedWins")
     )
