@@ -63,17 +63,17 @@ def _median(column) -> Column:
     return F.percentile_approx(column, 0.5, QUANTILE_ACCURACY)
 
 
-def _with_base(rows: DataFrame, routes: DataFrame, overall: DataFrame) -> DataFrame:
-    one = F.lit(1)
-    joined = rows.join(routes, ROUTE, "left").withColumn("_one", one).join(overall.withColumn("_one", one), "_one", "left")
-    return joined.drop("_one").withColumn("_pred", F.coalesce("_route", "_all"))
+def _with_base(rows: DataFrame, routes: DataFrame, overall: float | None) -> DataFrame:
+    joined = rows.join(routes, ROUTE, "left")
+    return joined.withColumn("_pred", F.coalesce(F.col("_route"), F.lit(overall).cast("double")))
 
 
-def fit_fare_model(train: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """Route medians, the overall median, and one multiplicative factor table
-    per feature: the median ratio of fare to the prediction so far."""
+def fit_fare_model(train: DataFrame) -> tuple[DataFrame, float | None, list[DataFrame]]:
+    """Route medians, the overall median (one number, the fallback for routes
+    without training rows), and one multiplicative factor table per feature:
+    the median ratio of fare to the prediction so far."""
     routes = train.groupBy(*ROUTE).agg(_median("totalFare").alias("_route"))
-    overall = train.agg(_median("totalFare").alias("_all"))
+    overall = train.agg(_median("totalFare")).first()[0]
     rows = _with_base(train, routes, overall)
     factors = []
     for feature in FACTORS:
@@ -84,7 +84,7 @@ def fit_fare_model(train: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFra
     return routes, overall, factors
 
 
-def predict_fares(rows: DataFrame, model: tuple[DataFrame, DataFrame, list[DataFrame]]) -> DataFrame:
+def predict_fares(rows: DataFrame, model: tuple[DataFrame, float | None, list[DataFrame]]) -> DataFrame:
     """Adds ``predictedFare`` (never NULL, never negative)."""
     routes, overall, factors = model
     scored = _with_base(rows, routes, overall)
@@ -113,8 +113,8 @@ def route_mean_baseline(itineraries: DataFrame, train_before: dt.date = TRAIN_BE
     train = clean.where(F.col("searchDate") < F.lit(train_before))
     score = clean.where(F.col("searchDate") >= F.lit(train_before))
     route_means = train.groupBy(*ROUTE).agg(F.avg("totalFare").alias("_route"))
-    overall = train.agg(F.avg("totalFare").alias("_all")).withColumn("_one", F.lit(1))
-    joined = score.join(route_means, ROUTE, "left").withColumn("_one", F.lit(1)).join(overall, "_one", "left")
+    overall = train.agg(F.avg("totalFare")).first()[0]
+    joined = score.join(route_means, ROUTE, "left").withColumn("_all", F.lit(overall).cast("double"))
     return joined.select(
         "legId", "searchDate", "flightDate", *ROUTE, "totalFare", F.coalesce("_route", "_all").alias("predictedFare")
     )

@@ -43,3 +43,19 @@ def test_route_filter_and_pruning_reach_the_scan(spark, sf001):
 def test_airport_lookups_are_broadcast(spark, sf001):
     plan = _plan(routes.route_details(read_table(spark, sf001, "route_requests"), read_table(spark, sf001, "airport_directory")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def _all_jobs():
+    from farelens.plans import chat, exports, ingest, insights, network, prediction, quality
+    from farelens.streaming import daily_merge, jobs
+
+    for module in (fares, routes, chat, exports, ingest, insights, network, prediction, quality, jobs, daily_merge):
+        for name in sorted(dir(module)):
+            if name.startswith("run_"):
+                yield getattr(module, name)
+
+
+def test_no_report_pairs_every_row_with_every_row(spark, sf0001):
+    for job in _all_jobs():
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
