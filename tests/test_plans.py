@@ -51,8 +51,9 @@ def _all_jobs():
 
     for module in (fares, routes, chat, exports, ingest, insights, network, prediction, quality, jobs, daily_merge):
         for name in sorted(dir(module)):
-            if name.startswith("run_"):
-                yield getattr(module, name)
+            job = getattr(module, name)
+            if name.startswith("run_") and job.__module__ == module.__name__:
+                yield job
 
 
 def test_no_report_pairs_every_row_with_every_row(spark, sf0001):
