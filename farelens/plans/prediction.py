@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelens import workspace
 from farelens.operators.cleaning import clean_itineraries
 from farelens.operators.routes import ROUTE
 from farelens.sources.tables import read_table
@@ -96,28 +97,37 @@ def predict_fares(rows: DataFrame, model: tuple[DataFrame, float | None, list[Da
     return scored.withColumn("predictedFare", F.greatest(F.coalesce(F.col("_pred"), F.lit(0.0)), F.lit(0.0)))
 
 
+SCORED_COLUMNS = ["legId", "searchDate", "flightDate", *ROUTE, "totalFare"]
+
+
+def feature_rows(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
+    """Clean rows narrowed to the key, label and feature columns, written once
+    below the shared folder: fitting reads them several times and scoring once
+    more, and none of those passes repeats the cleaning."""
+    rows = fare_features(clean_itineraries(itineraries, prepared=prepared))
+    return workspace.materialize(rows.select(*SCORED_COLUMNS, *FACTORS))
+
+
 def fare_prediction(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False) -> DataFrame:
     """Predicted total fare for every clean row searched on or after
     ``train_before``, from a model fitted on the rows searched before it."""
-    clean = fare_features(clean_itineraries(itineraries, prepared=prepared))
+    clean = feature_rows(itineraries, prepared)
     train = clean.where(F.col("searchDate") < F.lit(train_before))
     score = clean.where(F.col("searchDate") >= F.lit(train_before))
     scored = predict_fares(score, fit_fare_model(train))
-    return scored.select("legId", "searchDate", "flightDate", *ROUTE, "totalFare", "predictedFare")
+    return scored.select(*SCORED_COLUMNS, "predictedFare")
 
 
 def route_mean_baseline(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False) -> DataFrame:
     """The baseline to beat: the training mean fare of the row's route, the
     overall training mean for routes without training rows."""
-    clean = clean_itineraries(itineraries, prepared=prepared)
+    clean = feature_rows(itineraries, prepared)
     train = clean.where(F.col("searchDate") < F.lit(train_before))
     score = clean.where(F.col("searchDate") >= F.lit(train_before))
     route_means = train.groupBy(*ROUTE).agg(F.avg("totalFare").alias("_route"))
     overall = train.agg(F.avg("totalFare")).first()[0]
     joined = score.join(route_means, ROUTE, "left").withColumn("_all", F.lit(overall).cast("double"))
-    return joined.select(
-        "legId", "searchDate", "flightDate", *ROUTE, "totalFare", F.coalesce("_route", "_all").alias("predictedFare")
-    )
+    return joined.select(*SCORED_COLUMNS, F.coalesce("_route", "_all").alias("predictedFare"))
 
 
 def mean_absolute_error(scored: DataFrame) -> DataFrame:
