@@ -34,7 +34,8 @@ def _lead_days() -> Column:
 
 def lead_time_fare_curve(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Offers, lowest and exact mean fare per route and days booked ahead."""
-    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, _lead_days().alias("leadDays"), "totalFare")
+    clean = clean_itineraries(itineraries, prepared=prepared)
+    rows = clean.select(*ROUTE, _lead_days().alias("leadDays"), "totalFare")
     return fare_summary(rows, [*ROUTE, "leadDays"], extra=[F.count(F.lit(1)).alias("offers")]).select(
         *ROUTE, "leadDays", "offers", "lowestFare", "averageFare"
     )
@@ -43,7 +44,8 @@ def lead_time_fare_curve(itineraries: DataFrame, prepared: bool = False) -> Data
 def best_booking_lead(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Per route, the lead time with the lowest mean fare (ties: fewest days)
     and the route's overall exact mean fare."""
-    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, _lead_days().alias("leadDays"), cents("totalFare").alias("_c"))
+    clean = clean_itineraries(itineraries, prepared=prepared)
+    rows = clean.select(*ROUTE, _lead_days().alias("leadDays"), cents("totalFare").alias("_c"))
     curve = rows.groupBy(*ROUTE, "leadDays").agg(F.sum("_c").alias("_s"), F.count(F.lit(1)).alias("_n"))
     curve = curve.withColumn("_avg", mean_from_parts("_s", "_n"))
     per_route = curve.groupBy(*ROUTE).agg(
@@ -94,7 +96,8 @@ def cheapest_day_per_route(itineraries: DataFrame, prepared: bool = False) -> Da
         F.min("flightDate").alias("flightDate"),
         F.count(F.lit(1)).alias("datesAtLowest"),
     )
-    return best.select(*ROUTE, "lowestFare", "flightDate", weekday_name("flightDate").alias("dayOfWeek"), "datesAtLowest")
+    weekday = weekday_name("flightDate").alias("dayOfWeek")
+    return best.select(*ROUTE, "lowestFare", "flightDate", weekday, "datesAtLowest")
 
 
 def fare_history_by_search_day(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
@@ -119,7 +122,8 @@ def price_drops(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Leg and flight-date fares that fell since the previous search of the
     same leg and date.  Rows are first reduced to one fare per leg, date and
     search day; the window then sees at most one row per search day."""
-    rows = clean_itineraries(itineraries, prepared=prepared).select("legId", "flightDate", "searchDate", *ROUTE, "totalFare")
+    clean = clean_itineraries(itineraries, prepared=prepared)
+    rows = clean.select("legId", "flightDate", "searchDate", *ROUTE, "totalFare")
     fares = rows.groupBy("legId", "flightDate", "searchDate", *ROUTE).agg(F.min("totalFare").alias("fare"))
     series = Window.partitionBy("legId", "flightDate").orderBy("searchDate")
     with_previous = fares.select(
@@ -153,13 +157,15 @@ def _split_means(df: DataFrame, flag: Column, yes: str, no: str) -> DataFrame:
 
 def nonstop_premium(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Mean fare of nonstop against connecting offers per route."""
-    stats = _split_means(clean_itineraries(itineraries, prepared=prepared), F.col("isNonStop"), "nonstop", "connecting")
+    clean = clean_itineraries(itineraries, prepared=prepared)
+    stats = _split_means(clean, F.col("isNonStop"), "nonstop", "connecting")
     return stats.withColumn("premium", F.col("nonstopAverageFare") - F.col("connectingAverageFare"))
 
 
 def basic_economy_discount(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """How much cheaper basic economy is than other offers, per route."""
-    stats = _split_means(clean_itineraries(itineraries, prepared=prepared), F.col("isBasicEconomy"), "basic", "other")
+    clean = clean_itineraries(itineraries, prepared=prepared)
+    stats = _split_means(clean, F.col("isBasicEconomy"), "basic", "other")
     stats = stats.where((F.col("basicOffers") > 0) & (F.col("otherOffers") > 0))
     discount = F.when(F.col("otherAverageFare") != 0, 1 - F.col("basicAverageFare") / F.col("otherAverageFare"))
     return stats.select(*ROUTE, "basicAverageFare", "otherAverageFare", discount.alias("discount"))
@@ -167,7 +173,8 @@ def basic_economy_discount(itineraries: DataFrame, prepared: bool = False) -> Da
 
 def refundable_premium(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """Extra paid for refundable fares over non-refundable ones, per route."""
-    stats = _split_means(clean_itineraries(itineraries, prepared=prepared), F.col("isRefundable"), "refundable", "other")
+    clean = clean_itineraries(itineraries, prepared=prepared)
+    stats = _split_means(clean, F.col("isRefundable"), "refundable", "other")
     stats = stats.where((F.col("refundableOffers") > 0) & (F.col("otherOffers") > 0))
     return stats.select(
         *ROUTE,
@@ -205,7 +212,9 @@ def monthly_lowest_fare(itineraries: DataFrame, prepared: bool = False) -> DataF
     )
 
 
-def best_time_to_buy_all_routes(itineraries: DataFrame, max_minutes: int = 240, as_of=AS_OF, prepared: bool = False) -> DataFrame:
+def best_time_to_buy_all_routes(
+    itineraries: DataFrame, max_minutes: int = 240, as_of=AS_OF, prepared: bool = False
+) -> DataFrame:
     """Daily lowest fare, weekday and lead time for every route, keeping
     offers whose strict ISO duration is at most ``max_minutes``."""
     rows = clean_itineraries(itineraries, distinct=False, prepared=prepared)
@@ -239,7 +248,9 @@ def cheapest_airline_wins(itineraries: DataFrame, prepared: bool = False) -> Dat
     )
 
 
-def origin_destination_fare_matrix(itineraries: DataFrame, airports=MAIN_AIRPORTS, prepared: bool = False) -> DataFrame:
+def origin_destination_fare_matrix(
+    itineraries: DataFrame, airports=MAIN_AIRPORTS, prepared: bool = False
+) -> DataFrame:
     """Lowest fare from each main origin (rows) to each main destination
     (columns).  The pivot values are given, so Spark needs no extra pass to
     discover them."""
@@ -249,7 +260,8 @@ def origin_destination_fare_matrix(itineraries: DataFrame, airports=MAIN_AIRPORT
     )
     matrix = rows.groupBy(ORIGIN).pivot(DESTINATION, airports).agg(F.min("totalFare"))
     spark = itineraries.sparkSession
-    origins = spark.createDataFrame([(code,) for code in airports], T.StructType([T.StructField(ORIGIN, T.StringType())]))
+    origin_schema = T.StructType([T.StructField(ORIGIN, T.StringType())])
+    origins = spark.createDataFrame([(code,) for code in airports], origin_schema)
     full = origins.join(matrix, ORIGIN, "left")
     return full.select(ORIGIN, *[F.col(code).cast("double").alias(code) for code in airports])
 
@@ -265,7 +277,8 @@ def fare_outliers(itineraries: DataFrame, threshold: float = 3.0, prepared: bool
     """Clean offers more than ``threshold`` population standard deviations
     from their route's exact mean fare.  Route statistics are one row per
     route and are joined back (AQE broadcasts them when small)."""
-    rows = clean_itineraries(itineraries, prepared=prepared).select("legId", "searchDate", "flightDate", *ROUTE, "totalFare")
+    clean = clean_itineraries(itineraries, prepared=prepared)
+    rows = clean.select("legId", "searchDate", "flightDate", *ROUTE, "totalFare")
     stats = rows.groupBy(*ROUTE).agg(
         mean_from_parts(F.sum(cents("totalFare")), F.count(F.lit(1))).alias("_m"),
         F.stddev_pop("totalFare").alias("_s"),
@@ -273,9 +286,8 @@ def fare_outliers(itineraries: DataFrame, threshold: float = 3.0, prepared: bool
     joined = rows.join(stats, ROUTE).where(
         (F.col("_s") > 0) & (F.abs(F.col("totalFare") - F.col("_m")) > threshold * F.col("_s"))
     )
-    return joined.select(
-        "legId", "searchDate", "flightDate", *ROUTE, "totalFare", ((F.col("totalFare") - F.col("_m")) / F.col("_s")).alias("zScore")
-    )
+    z_score = (F.col("totalFare") - F.col("_m")) / F.col("_s")
+    return joined.select("legId", "searchDate", "flightDate", *ROUTE, "totalFare", z_score.alias("zScore"))
 
 
 def connection_hubs(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
@@ -297,13 +309,19 @@ def route_fare_trend(itineraries: DataFrame, accuracy: int = 10_000, prepared: b
     with the change from the route's previous week present.  The median is an
     approximate quantile sketch per route and week; the window runs over one
     row per week."""
-    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, F.date_trunc("week", "flightDate").cast("date").alias("week"), "totalFare")
+    week = F.date_trunc("week", "flightDate").cast("date").alias("week")
+    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, week, "totalFare")
     weekly = rows.groupBy(*ROUTE, "week").agg(
         F.count(F.lit(1)).alias("offers"), F.percentile_approx("totalFare", 0.5, accuracy).alias("medianFare")
     )
     previous = F.lag("medianFare").over(Window.partitionBy(*ROUTE).orderBy("week"))
     return weekly.select(
-        *ROUTE, "week", "offers", "medianFare", previous.alias("previousMedianFare"), (F.col("medianFare") - previous).alias("change")
+        *ROUTE,
+        "week",
+        "offers",
+        "medianFare",
+        previous.alias("previousMedianFare"),
+        (F.col("medianFare") - previous).alias("change"),
     )
 
 

@@ -24,7 +24,8 @@ from farelens.sources.tables import read_table
 
 def route_edges(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     """``src, dst, w``: lowest clean fare in cents per route, self-loops out."""
-    rows = clean_itineraries(itineraries, distinct=False, prepared=prepared).where(F.col(ORIGIN) != F.col(DESTINATION))
+    rows = clean_itineraries(itineraries, distinct=False, prepared=prepared)
+    rows = rows.where(F.col(ORIGIN) != F.col(DESTINATION))
     return rows.groupBy(F.col(ORIGIN).alias("src"), F.col(DESTINATION).alias("dst")).agg(
         F.min(cents("totalFare")).alias("w")
     )
@@ -33,7 +34,9 @@ def route_edges(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
 def cheapest_connections(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     # One row per route: computed once, then joined with itself three times.
     edges = workspace.materialize(route_edges(itineraries, prepared))
-    one = edges.select(F.col("src").alias("o"), F.col("dst").alias("d"), F.col("w").alias("cost"), F.lit(1).alias("legs"))
+    one = edges.select(
+        F.col("src").alias("o"), F.col("dst").alias("d"), F.col("w").alias("cost"), F.lit(1).alias("legs")
+    )
 
     first = edges.select(F.col("src").alias("o"), F.col("dst").alias("a"), F.col("w").alias("w1"))
     second = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w2"))

@@ -79,8 +79,10 @@ def fit_fare_model(train: DataFrame) -> tuple[DataFrame, float | None, list[Data
     factors = []
     for feature in FACTORS:
         name = f"_f{feature}"
-        table = rows.where(F.col("_pred") > 0).groupBy(feature).agg(_median(F.col("totalFare") / F.col("_pred")).alias(name))
-        rows = rows.join(table, feature, "left").withColumn("_pred", F.col("_pred") * F.coalesce(F.col(name), F.lit(1.0)))
+        ratio = _median(F.col("totalFare") / F.col("_pred")).alias(name)
+        table = rows.where(F.col("_pred") > 0).groupBy(feature).agg(ratio)
+        factor = F.coalesce(F.col(name), F.lit(1.0))
+        rows = rows.join(table, feature, "left").withColumn("_pred", F.col("_pred") * factor)
         factors.append(table)
     return routes, overall, factors
 
@@ -108,7 +110,9 @@ def feature_rows(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     return workspace.materialize(rows.select(*SCORED_COLUMNS, *FACTORS))
 
 
-def fare_prediction(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False) -> DataFrame:
+def fare_prediction(
+    itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False
+) -> DataFrame:
     """Predicted total fare for every clean row searched on or after
     ``train_before``, from a model fitted on the rows searched before it."""
     clean = feature_rows(itineraries, prepared)
@@ -118,7 +122,9 @@ def fare_prediction(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE
     return scored.select(*SCORED_COLUMNS, "predictedFare")
 
 
-def route_mean_baseline(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False) -> DataFrame:
+def route_mean_baseline(
+    itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False
+) -> DataFrame:
     """The baseline to beat: the training mean fare of the row's route, the
     overall training mean for routes without training rows."""
     clean = feature_rows(itineraries, prepared)
@@ -153,7 +159,9 @@ def buy_or_wait(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
         F.avg(F.greatest(F.col("fare") - F.col("_later_low"), F.lit(0.0))).alias("expectedSaving"),
         F.count(F.lit(1)).alias("observations"),
     )
-    latest = observed.where(F.col("_is_latest")).select(*ROUTE, "flightDate", "searchDate", "leadDays", F.col("fare").alias("currentFare"))
+    latest = observed.where(F.col("_is_latest")).select(
+        *ROUTE, "flightDate", "searchDate", "leadDays", F.col("fare").alias("currentFare")
+    )
     advised = latest.join(odds, [*ROUTE, "leadDays"], "left")
     advice = F.when(F.coalesce(F.col("dropProbability"), F.lit(0.0)) > 0.5, F.lit("wait")).otherwise(F.lit("buy"))
     return advised.select(
@@ -169,10 +177,13 @@ def buy_or_wait(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     )
 
 
-def fare_prediction_quality(itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False) -> DataFrame:
+def fare_prediction_quality(
+    itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False
+) -> DataFrame:
     """Held-out mean absolute error per route of ``fare_prediction`` and of the
     route-mean baseline, to watch where the model helps."""
-    model = fare_prediction(itineraries, train_before, prepared).select(*ROUTE, F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e"))
+    error = F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e")
+    model = fare_prediction(itineraries, train_before, prepared).select(*ROUTE, error)
     base = route_mean_baseline(itineraries, train_before, prepared).select(
         *ROUTE, F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e")
     )

@@ -102,7 +102,12 @@ def _pending(spark: SparkSession, store_path: str, days: Iterable[dt.date]) -> t
 
 
 def _merge(
-    spark: SparkSession, store_path: str, itineraries: DataFrame, days: list[dt.date], version: int, snapshot: str | None
+    spark: SparkSession,
+    store_path: str,
+    itineraries: DataFrame,
+    days: list[dt.date],
+    version: int,
+    snapshot: str | None,
 ) -> tuple[int, str]:
     offers = clean_itineraries(itineraries.where(F.col("searchDate").isin(days)), distinct=False)
     batch = offers.groupBy(*KEY).agg(F.min("totalFare").alias("_fare"), F.max("searchDate").alias("_last"))
