@@ -7,10 +7,11 @@ absolute error; every statistic is a ``percentile_approx`` aggregate with a
 partial step per task, and the fitted tables hold one row per route or feature
 value, so scoring is a few joins with small tables.
 
-``buy_or_wait`` looks, for every route and lead time, at how often the lowest
-offered fare of a flight date fell after a search with that lead time, and
-advises waiting for the latest search of a date when that happened more often
-than not.
+``buy_or_wait`` learns, per route and lead-time bucket, what waiting for the
+next search of the same flight date brought on average, and advises waiting at
+the latest search of a date only when that saved money over enough
+observations.  ``buy_or_wait_backtest`` replays the advice on later flights
+with odds learned from earlier ones.
 """
 
 from __future__ import annotations
@@ -140,30 +141,56 @@ def mean_absolute_error(scored: DataFrame) -> DataFrame:
     return scored.agg(F.avg(F.abs(F.col("totalFare") - F.col("predictedFare"))).alias("mae"))
 
 
-def buy_or_wait(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
-    """Advice per route and flight date for its latest search day."""
-    rows = clean_itineraries(itineraries, prepared=prepared).select(*ROUTE, "flightDate", "searchDate", "totalFare")
+def _daily_offers(itineraries: DataFrame, prepared: bool) -> DataFrame:
+    """Lowest clean fare per route, flight date and search day, with the lead
+    time and its bucket, and the lowest fare of the next search day of the same
+    flight date.  Windows see one row per search day."""
+    clean = clean_itineraries(itineraries, prepared=prepared)
+    rows = clean.select(*ROUTE, "flightDate", "searchDate", "totalFare")
     daily = rows.groupBy(*ROUTE, "flightDate", "searchDate").agg(F.min("totalFare").alias("fare"))
     series = Window.partitionBy(*ROUTE, "flightDate").orderBy("searchDate")
-    later = series.rowsBetween(1, Window.unboundedFollowing)
-    observed = daily.withColumns(
+    return daily.withColumns(
         {
             "leadDays": F.datediff("flightDate", "searchDate"),
-            "_later_low": F.min("fare").over(later),
+            "_lead": lead_bucket(F.datediff("flightDate", "searchDate")),
+            "_next_fare": F.lead("fare").over(series),
             "_is_latest": F.max("searchDate").over(Window.partitionBy(*ROUTE, "flightDate")) == F.col("searchDate"),
+            "_is_first": F.min("searchDate").over(Window.partitionBy(*ROUTE, "flightDate")) == F.col("searchDate"),
         }
     )
-    history = observed.where(F.col("_later_low").isNotNull())
-    odds = history.groupBy(*ROUTE, "leadDays").agg(
-        F.avg((F.col("_later_low") < F.col("fare")).cast("double")).alias("dropProbability"),
-        F.avg(F.greatest(F.col("fare") - F.col("_later_low"), F.lit(0.0))).alias("expectedSaving"),
+
+
+MIN_OBSERVATIONS = 30
+
+
+def drop_odds(observed: DataFrame) -> DataFrame:
+    """Per route and lead-time bucket, from searches followed by another search
+    of the same flight date: how often the next search was cheaper, and the
+    mean saving (negative when fares usually rise) of waiting for it."""
+    history = observed.where(F.col("_next_fare").isNotNull())
+    return history.groupBy(*ROUTE, "_lead").agg(
+        F.avg((F.col("_next_fare") < F.col("fare")).cast("double")).alias("dropProbability"),
+        F.avg(F.col("fare") - F.col("_next_fare")).alias("expectedSaving"),
         F.count(F.lit(1)).alias("observations"),
     )
+
+
+def _advice(expected_saving: Column, observations: Column) -> Column:
+    """``wait`` when waiting for the next search saved money on average over
+    enough observations, else ``buy``."""
+    enough = F.coalesce(observations, F.lit(0)) >= MIN_OBSERVATIONS
+    saves = F.coalesce(expected_saving, F.lit(0.0)) > 0
+    return F.when(enough & saves, F.lit("wait")).otherwise(F.lit("buy"))
+
+
+def buy_or_wait(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
+    """Advice per route and flight date for its latest search day."""
+    observed = _daily_offers(itineraries, prepared)
+    odds = drop_odds(observed)
     latest = observed.where(F.col("_is_latest")).select(
-        *ROUTE, "flightDate", "searchDate", "leadDays", F.col("fare").alias("currentFare")
+        *ROUTE, "flightDate", "searchDate", "leadDays", "_lead", F.col("fare").alias("currentFare")
     )
-    advised = latest.join(odds, [*ROUTE, "leadDays"], "left")
-    advice = F.when(F.coalesce(F.col("dropProbability"), F.lit(0.0)) > 0.5, F.lit("wait")).otherwise(F.lit("buy"))
+    advised = latest.join(odds, [*ROUTE, "_lead"], "left")
     return advised.select(
         *ROUTE,
         "flightDate",
@@ -173,7 +200,30 @@ def buy_or_wait(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
         "dropProbability",
         "expectedSaving",
         F.coalesce(F.col("observations"), F.lit(0)).alias("observations"),
-        advice.alias("advice"),
+        _advice(F.col("expectedSaving"), F.col("observations")).alias("advice"),
+    )
+
+
+def buy_or_wait_backtest(
+    itineraries: DataFrame, flights_from: dt.date = TRAIN_BEFORE, prepared: bool = False
+) -> DataFrame:
+    """Replays the advice on flights departing on or after ``flights_from``,
+    with odds learned only from flights that departed before it.  At the first
+    search of each flight date, ``wait`` buys at the next search day's lowest
+    fare (or now, if there is none) and ``buy`` pays the current fare.  Per
+    route: flights, waits, and the saving against always buying at once."""
+    observed = _daily_offers(itineraries, prepared)
+    odds = drop_odds(observed.where(F.col("flightDate") < F.lit(flights_from)))
+    first = observed.where(F.col("_is_first") & (F.col("flightDate") >= F.lit(flights_from)))
+    decided = first.join(odds, [*ROUTE, "_lead"], "left")
+    wait = _advice(F.col("expectedSaving"), F.col("observations")) == "wait"
+    paid = F.when(wait, F.coalesce(F.col("_next_fare"), F.col("fare"))).otherwise(F.col("fare"))
+    outcomes = decided.select(*ROUTE, wait.alias("_wait"), (F.col("fare") - paid).alias("_saving"))
+    return outcomes.groupBy(*ROUTE).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("_wait"), F.lit(1))).alias("waits"),
+        F.sum("_saving").alias("totalSaving"),
+        F.avg("_saving").alias("averageSaving"),
     )
 
 
@@ -201,5 +251,9 @@ def run_fare_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fare_prediction(read_table(spark, tables_dir, "itineraries"))
 
 
+def run_buy_or_wait_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buy_or_wait_backtest(read_table(spark, tables_dir, "itineraries"))
+
+
 def run_buy_or_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buy_or_wait(read_table(spark, tables_dir, "itineraries"))

@@ -57,3 +57,15 @@ def test_route_fare_trend_weeks(spark, sf001):
     assert trend.agg(F.sum("offers")).first()[0] == clean_itineraries(itineraries).count()
     first_weeks = trend.where(F.col("previousMedianFare").isNull()).select("startingAirport", "destinationAirport")
     assert first_weeks.count() == first_weeks.distinct().count()
+
+
+def test_backtest_counts_each_later_flight_once(spark, sf001):
+    from farelens.operators.cleaning import clean_itineraries
+
+    itineraries = read_table(spark, sf001, "itineraries")
+    backtest = prediction.buy_or_wait_backtest(itineraries)
+    later = clean_itineraries(itineraries).where(F.col("flightDate") >= F.lit(prediction.TRAIN_BEFORE))
+    flights = later.select("startingAirport", "destinationAirport", "flightDate").distinct().count()
+    assert backtest.agg(F.sum("flights")).first()[0] == flights
+    assert backtest.where(F.col("waits") > F.col("flights")).count() == 0
+    assert backtest.where((F.col("waits") == 0) & (F.col("totalSaving") != 0)).count() == 0
