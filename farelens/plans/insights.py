@@ -167,7 +167,9 @@ def basic_economy_discount(itineraries: DataFrame, prepared: bool = False) -> Da
     clean = clean_itineraries(itineraries, prepared=prepared)
     stats = _split_means(clean, F.col("isBasicEconomy"), "basic", "other")
     stats = stats.where((F.col("basicOffers") > 0) & (F.col("otherOffers") > 0))
-    discount = F.when(F.col("otherAverageFare") != 0, 1 - F.col("basicAverageFare") / F.col("otherAverageFare"))
+    discount = F.when(
+        F.col("otherAverageFare") != 0, 1 - F.try_divide(F.col("basicAverageFare"), F.col("otherAverageFare"))
+    )
     return stats.select(*ROUTE, "basicAverageFare", "otherAverageFare", discount.alias("discount"))
 
 
