@@ -117,18 +117,15 @@ def on_time_search_counts_stream(
     """Offers per stored route and search day, counting rows loaded before
     ``searchDate + allowed_lateness_days + 1`` days (midnight UTC).
 
-    Event time is the search day; the watermark lets Spark drop the state of
-    search days older than the allowance once later days have arrived."""
+    The allowance is a rule on each row's own load time, so the result does
+    not depend on the order in which files arrive.  No event-time watermark is
+    used: a watermark would also drop rows within the allowance that arrive
+    after later search days, and the state it would bound holds just one
+    count per route and search day."""
     rows = _stream(spark, ITINERARIES, source_dir, glob, max_files_per_trigger)
-    start = utc_midnight_micros("searchDate")
-    deadline = start + F.lit((allowed_lateness_days + 1) * MICROS_PER_DAY)
-    timed = rows.withColumn("_event", F.timestamp_micros(start)).where(F.unix_micros("scrapedAt") < deadline)
-    counts = (
-        timed.withWatermark("_event", f"{allowed_lateness_days} days")
-        .groupBy(*ROUTE, "searchDate", "_event")
-        .agg(F.count(F.lit(1)).alias("offers"))
-        .drop("_event")
-    )
+    deadline = utc_midnight_micros("searchDate") + F.lit((allowed_lateness_days + 1) * MICROS_PER_DAY)
+    on_time = rows.where(F.unix_micros("scrapedAt") < deadline)
+    counts = on_time.groupBy(*ROUTE, "searchDate").agg(F.count(F.lit(1)).alias("offers"))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     run_to_completion(writer.foreachBatch(batch_writer(log_path)))
     return current_table(spark, log_path, SEARCH_COUNT_SCHEMA, [*ROUTE, "searchDate"])

@@ -70,15 +70,23 @@ def test_daily_lowest_fares_drop_repeats_across_batches(spark, landing, tmp_path
     assert _rows(got) == _rows(expected)
 
 
-def test_on_time_counts_match_the_lateness_rule(spark, landing, tmp_path):
-    paths, whole = landing
+def test_on_time_counts_match_the_lateness_rule(spark, sf001, tmp_path):
+    """Files holding later search days arrive first, one per micro-batch."""
+    itineraries = read_table(spark, sf001, "itineraries")
     folder, log, checkpoint = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "cp")
     os.makedirs(folder)
-    _arrive(paths, folder, [0, 1, 2, 3])
-    got = jobs.on_time_search_counts_stream(spark, folder, log, checkpoint)
+    days = [r[0] for r in itineraries.select("searchDate").distinct().orderBy("searchDate").collect()]
+    cut = days[len(days) // 2]
+    late_days = itineraries.where(F.col("searchDate") >= cut)
+    early_days = itineraries.where(F.col("searchDate") < cut)
+    for i, part in enumerate([late_days, early_days]):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        source = next(f for f in os.listdir(tmp_path / f"part{i}") if f.endswith(".parquet"))
+        os.rename(tmp_path / f"part{i}" / source, os.path.join(folder, f"batch{i}.parquet"))
+        got = jobs.on_time_search_counts_stream(spark, folder, log, checkpoint, max_files_per_trigger=1)
     deadline = (F.unix_date("searchDate").cast("long") + 4) * 86_400_000_000
     expected = (
-        whole.where(F.unix_micros("scrapedAt") < deadline)
+        itineraries.where(F.unix_micros("scrapedAt") < deadline)
         .groupBy("startingAirport", "destinationAirport", "searchDate")
         .agg(F.count(F.lit(1)).alias("offers"))
     )
