@@ -140,3 +140,21 @@ def test_compaction_keeps_the_table(spark, landing, tmp_path):
     _arrive(paths, folder, [2, 3])
     got = jobs.route_counts_stream(spark, folder, log, checkpoint, max_files_per_trigger=1)
     assert _rows(got) == _rows(fares.route_counts(whole))
+
+
+def test_latest_answers_with_copies_across_batches(spark, sf001, tmp_path):
+    from farelens.plans import chat
+
+    responses = read_table(spark, sf001, "responses")
+    questions = read_table(spark, sf001, "questions")
+    folder, log, checkpoint = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "cp")
+    os.makedirs(folder)
+    parts = [responses.where(F.col("attempt") > 1), responses.where(F.col("attempt") == 1), responses.limit(40)]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        source = next(f for f in os.listdir(tmp_path / f"part{i}") if f.endswith(".parquet"))
+        os.rename(tmp_path / f"part{i}" / source, os.path.join(folder, f"batch{i}.parquet"))
+    got = jobs.latest_answers_stream(spark, folder, questions, log, checkpoint, max_files_per_trigger=1)
+    transcript = chat.chat_transcript(questions, responses).where(F.col("finalStatus").isNotNull())
+    expected = transcript.select("question_id", "question", F.col("finalStatus").alias("status"), "answer")
+    assert _rows(got) == _rows(expected)
