@@ -23,6 +23,7 @@ def weekday_number(date) -> Column:
 
 
 def to_date_column(as_of) -> Column:
+    """A date Column from a Column, a date, ISO text, or None (today)."""
     if isinstance(as_of, Column):
         return as_of
     if as_of is None:

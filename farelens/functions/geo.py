@@ -40,6 +40,7 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
 
 
 def estimated_flight_hours(km) -> Column:
+    """Estimated flight time in hours: cruise at 800 km/h plus half an hour."""
     return as_col(km) / F.lit(CRUISE_KMH) + F.lit(TAXI_HOURS)
 
 
@@ -60,11 +61,13 @@ def round_km(km) -> Column:
 
 
 def path_longitude(lon1, lon2, fraction) -> Column:
+    """Longitude at fraction ``f`` of the drawn path: linear between the ends."""
     lon1, lon2, fraction = as_col(lon1), as_col(lon2), as_col(fraction)
     return lon1 + fraction * (lon2 - lon1)
 
 
 def path_latitude(lat1, lon1, lat2, lon2, km, fraction) -> Column:
+    """Latitude at fraction ``f`` of the drawn path: linear plus the bulge."""
     lat1, lon1, lat2, lon2, km, fraction = (
         as_col(c) for c in (lat1, lon1, lat2, lon2, km, fraction)
     )

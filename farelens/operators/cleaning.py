@@ -33,6 +33,7 @@ REJECT_REASONS = (
 
 
 def normalize_codes(df: DataFrame) -> DataFrame:
+    """Both airport codes stripped of ASCII spaces and tabs and upper-cased."""
     return df.withColumns({ORIGIN: clean_code(ORIGIN), DESTINATION: clean_code(DESTINATION)})
 
 
@@ -51,6 +52,7 @@ def reject_reason(origin: Column, destination: Column) -> Column:
 
 
 def is_valid(df_origin: Column, df_destination: Column) -> Column:
+    """True when a row passes every ingest rule."""
     return reject_reason(df_origin, df_destination).isNull()
 
 
@@ -82,4 +84,5 @@ def clean_itineraries(raw: DataFrame, distinct: bool = True, prepared: bool = Fa
 
 
 def with_duration_minutes(df: DataFrame) -> DataFrame:
+    """Adds ``durationMinutes``, the strict ISO reading of ``travelDuration``."""
     return df.withColumn("durationMinutes", iso_minutes("travelDuration"))

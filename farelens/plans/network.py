@@ -32,6 +32,8 @@ def route_edges(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
 
 
 def cheapest_connections(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
+    """Per ordered airport pair joined by a chain of one to three routes: the
+    least total of the routes' lowest fares and the fewest routes reaching it."""
     # One row per route: computed once, then joined with itself three times.
     edges = workspace.materialize(route_edges(itineraries, prepared))
     one = edges.select(

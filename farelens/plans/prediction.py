@@ -138,6 +138,7 @@ def route_mean_baseline(
 
 
 def mean_absolute_error(scored: DataFrame) -> DataFrame:
+    """One row, ``mae``: mean absolute difference of fare and prediction."""
     return scored.agg(F.avg(F.abs(F.col("totalFare") - F.col("predictedFare"))).alias("mae"))
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 
 def positional_minutes_sql(text: str) -> str:
+    """SQL for the legacy positional reading of a duration text."""
     runs = f"regexp_extract_all({text}, '[0-9]+')"
     return (
         f"CASE WHEN {text} IS NULL THEN NULL ELSE "
@@ -18,6 +19,7 @@ ISO_PATTERN_SQL = r"'^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)
 
 
 def iso_minutes_sql(text: str) -> str:
+    """SQL for the strict ISO reading of a duration text."""
     def part(group: int) -> str:
         return f"coalesce(TRY_CAST(nullif(regexp_extract({text}, {ISO_PATTERN_SQL}, {group}), '') AS BIGINT), 0)"
 
@@ -28,14 +30,17 @@ def iso_minutes_sql(text: str) -> str:
 
 
 def exact_mean_sql(fare: str) -> str:
+    """SQL for the exact mean of whole-cent fares."""
     return f"(sum(CAST(round({fare} * 100) AS BIGINT))::DOUBLE / (count({fare}) * 100.0))"
 
 
 def clean_code_sql(code: str) -> str:
+    """SQL normalising an airport code as ingest does."""
     return f"upper(regexp_replace({code}, '^[ \\t]+|[ \\t]+$', '', 'g'))"
 
 
 def is_code_sql(code: str) -> str:
+    """SQL testing for exactly three letters A-Z."""
     return f"coalesce(regexp_full_match({code}, '[A-Z]{{3}}'), false)"
 
 
@@ -66,6 +71,7 @@ HAVERSINE_SQL = """
 
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL for the great-circle distance in km, NULL without a position."""
     term = HAVERSINE_TERM_SQL.format(lat1=lat1, lon1=lon1, lat2=lat2, lon2=lon2)
     return HAVERSINE_SQL.format(term=term)
 
@@ -75,4 +81,5 @@ SPACE_CLASS_SQL = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 
 
 def strip_space_sql(text: str) -> str:
+    """SQL stripping edge white space as Python's ``str.strip`` does."""
     return f"regexp_replace({text}, '^{SPACE_CLASS_SQL}+|{SPACE_CLASS_SQL}+$', '', 'g')"

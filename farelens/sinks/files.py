@@ -26,6 +26,7 @@ def write_json_lines(df: DataFrame, path: str, single_file: bool = False) -> Non
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a JSON Lines folder read with an explicit schema."""
     return spark.read.schema(schema).json(path)
 
 
@@ -75,6 +76,7 @@ _IDENTIFIER = re.compile(r"^[A-Za-z0-9_]+$")
 
 
 def check_identifier(name: str) -> str:
+    """Return ``name`` if it is letters, digits and underscores; raise otherwise."""
     if not _IDENTIFIER.match(name):
         raise ValueError(f"invalid SQL identifier {name!r}: use letters, digits and underscores")
     return name
@@ -111,4 +113,5 @@ def sql_insert_statements(df: DataFrame, table: str, keep: list[str] | None = No
 
 
 def write_text(df: DataFrame, column: str, path: str, single_file: bool = False) -> None:
+    """Write one text line per row of ``column`` to the new folder ``path``."""
     _prepare(df.select(column), single_file).write.mode("errorifexists").text(path)

@@ -103,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``: ``<dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

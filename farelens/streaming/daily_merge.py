@@ -74,6 +74,7 @@ def _latest(spark: SparkSession, store_path: str) -> tuple[int, str | None]:
 
 
 def current_version(spark: SparkSession, store_path: str) -> int:
+    """Version of the latest merge (0 before the first one)."""
     return _latest(spark, store_path)[0]
 
 
