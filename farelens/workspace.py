@@ -3,8 +3,9 @@
 Exports, quarantine tables, stream checkpoints and merge stores go below the
 shared folder the cluster names in ``spark.checkpoint.dir``.  On a local master
 without that setting (tests, a laptop) a private temporary folder is created and
-registered as the checkpoint folder; on a cluster the setting is required,
-because a machine-local folder would not survive the loss of an executor.
+registered as the context's checkpoint folder; on a cluster the setting is
+required, because a machine-local folder would not survive the loss of an
+executor.
 """
 
 from __future__ import annotations
@@ -17,15 +18,18 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up on local masters only."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="farelens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # spark.checkpoint.dir is fixed at start-up; register a private folder
+    # with the context instead, which later calls then find.
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="farelens-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
