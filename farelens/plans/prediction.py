@@ -111,24 +111,14 @@ def feature_rows(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     return workspace.materialize(rows.select(*SCORED_COLUMNS, *FACTORS))
 
 
-def fare_prediction(
-    itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False
-) -> DataFrame:
-    """Predicted total fare for every clean row searched on or after
-    ``train_before``, from a model fitted on the rows searched before it."""
-    clean = feature_rows(itineraries, prepared)
+def _model_scores(clean: DataFrame, train_before: dt.date) -> DataFrame:
     train = clean.where(F.col("searchDate") < F.lit(train_before))
     score = clean.where(F.col("searchDate") >= F.lit(train_before))
     scored = predict_fares(score, fit_fare_model(train))
     return scored.select(*SCORED_COLUMNS, "predictedFare")
 
 
-def route_mean_baseline(
-    itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False
-) -> DataFrame:
-    """The baseline to beat: the training mean fare of the row's route, the
-    overall training mean for routes without training rows."""
-    clean = feature_rows(itineraries, prepared)
+def _baseline_scores(clean: DataFrame, train_before: dt.date) -> DataFrame:
     train = clean.where(F.col("searchDate") < F.lit(train_before))
     score = clean.where(F.col("searchDate") >= F.lit(train_before))
     route_means = train.groupBy(*ROUTE).agg(F.avg("totalFare").alias("_route"))
@@ -137,6 +127,22 @@ def route_mean_baseline(
     return joined.select(*SCORED_COLUMNS, F.coalesce("_route", "_all").alias("predictedFare"))
 
 
+def fare_prediction(
+    itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False
+) -> DataFrame:
+    """Predicted total fare for every clean row searched on or after
+    ``train_before``, from a model fitted on the rows searched before it."""
+    return _model_scores(feature_rows(itineraries, prepared), train_before)
+
+
+def route_mean_baseline(
+    itineraries: DataFrame, train_before: dt.date = TRAIN_BEFORE, prepared: bool = False
+) -> DataFrame:
+    """The baseline to beat: the training mean fare of the row's route, the
+    overall training mean for routes without training rows."""
+    return _baseline_scores(feature_rows(itineraries, prepared), train_before)
+
+
 def mean_absolute_error(scored: DataFrame) -> DataFrame:
     """One row, ``mae``: mean absolute difference of fare and prediction."""
     return scored.agg(F.avg(F.abs(F.col("totalFare") - F.col("predictedFare"))).alias("mae"))
@@ -233,11 +239,10 @@ def fare_prediction_quality(
 ) -> DataFrame:
     """Held-out mean absolute error per route of ``fare_prediction`` and of the
     route-mean baseline, to watch where the model helps."""
+    clean = feature_rows(itineraries, prepared)
     error = F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e")
-    model = fare_prediction(itineraries, train_before, prepared).select(*ROUTE, error)
-    base = route_mean_baseline(itineraries, train_before, prepared).select(
-        *ROUTE, F.abs(F.col("totalFare") - F.col("predictedFare")).alias("_e")
-    )
+    model = _model_scores(clean, train_before).select(*ROUTE, error)
+    base = _baseline_scores(clean, train_before).select(*ROUTE, error)
     model_stats = model.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("rows"), F.avg("_e").alias("modelError"))
     base_stats = base.groupBy(*ROUTE).agg(F.avg("_e").alias("baselineError"))
     joined = model_stats.join(base_stats, ROUTE)
