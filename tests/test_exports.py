@@ -63,3 +63,25 @@ def test_sql_insert_export_writes_text(spark, sf001, tmp_path):
     written = spark.read.text(path).collect()
     assert sorted(r.value for r in written) == sorted(r.statement for r in statements.collect())
     assert all(r.value.startswith("INSERT INTO flights_table (startingAirport, destinationAirport, lowestFare, flightDate") for r in written)
+
+
+def test_csv_reports_in_flat_files(spark, tmp_path):
+    from farelens.plans.exports import FARE_REPORT_SCHEMA
+    from farelens.sinks.files import read_csv_reports
+
+    folder = tmp_path / "flat"
+    folder.mkdir()
+    # Made-up fare reports, one file per origin named after it.
+    (folder / "ATL.csv").write_text(
+        'destinationAirport,cheapestFare,cheapestAirline,averageFare\nBOS,99.5,"Harbor ""Jet"", Inc",120.25\nLGA,80.0,,90.0\n',
+        encoding="utf-8",
+    )
+    (folder / "DTW.csv").write_text(
+        "destinationAirport,cheapestFare,cheapestAirline,averageFare\nORD,55.0,Delta,60.5\n", encoding="utf-8"
+    )
+    rows = sorted(map(tuple, read_csv_reports(spark, str(folder), FARE_REPORT_SCHEMA).collect()), key=str)
+    assert rows == [
+        ("ATL", "BOS", 99.5, 'Harbor "Jet", Inc', 120.25),
+        ("ATL", "LGA", 80.0, None, 90.0),
+        ("DTW", "ORD", 55.0, "Delta", 60.5),
+    ]
