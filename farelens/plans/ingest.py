@@ -54,9 +54,12 @@ def itinerary_rejects(raw: DataFrame) -> DataFrame:
 
 def write_clean_itineraries(raw: DataFrame, path: str) -> None:
     """Writes every source column of the clean, de-duplicated rows to the new
-    folder ``path``.  Reports called with ``prepared=True`` on this table skip
-    their own cleaning, so the repeat-removal shuffle runs once per load."""
-    clean_itineraries(raw).write.mode("errorifexists").parquet(path)
+    folder ``path``, one sub-folder per search day.  Reports called with
+    ``prepared=True`` on this table skip their own cleaning, so the
+    repeat-removal shuffle runs once per load, and daily jobs that select
+    search days (such as the daily fare merge) read only those folders."""
+    clean = clean_itineraries(raw)
+    clean.repartition("searchDate").write.mode("errorifexists").partitionBy("searchDate").parquet(path)
 
 
 def write_ingest(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:

@@ -2,17 +2,20 @@
 
 Layout below ``store_path``:
 
-* ``snapshots/<id>/`` -- the whole table after one merge (Parquet), in a folder
-  of its own for every merge attempt;
-* ``ledger/`` -- append-only rows ``(searchDate, version, snapshot)`` naming,
-  for each merged day, the merge version and the snapshot folder it produced.
-
-A merge reads the latest snapshot, folds in the clean offers of search days not
-yet in the ledger (lowest fare: the lesser; ``lastSearchDate``: the later), and
-writes the next snapshot and ledger rows.  Days already in the ledger are
-skipped, so replaying a merged day changes nothing; a crashed merge leaves an
-unreferenced snapshot that the next merge simply writes past.  Each snapshot is
-read back from storage, which cuts the lineage between merges.
+* ``snapshots/<id>/month=<first day>/`` -- the rows of the flight months one
+  merge touched (Parquet), in a folder of its own for every merge attempt;
+* ``manifest/`` -- append-only rows ``(version, month, snapshot)``: for each
+  month a merge wrote, the folder holding it.  The store is, for every month,
+  the rows of its latest manifest entry;
+* ``ledger/`` -- append-only rows ``(searchDate, version)`` of merged days.
+
+A merge folds the clean offers of search days not yet in the ledger into the
+months they touch (lowest fare: the lesser; ``lastSearchDate``: the later) and
+rewrites only those months.  Days already in the ledger are skipped, so
+replaying a merged day changes nothing.  A merge that dies before its ledger
+and manifest entries leaves an unreferenced folder, and the next attempt
+writes a new one.  Snapshots are read back from storage, which cuts the
+lineage between merges.
 """
 
 from __future__ import annotations
@@ -44,9 +47,13 @@ STORE_SCHEMA = T.StructType(
 )
 
 LEDGER_SCHEMA = T.StructType(
+    [T.StructField("searchDate", T.DateType()), T.StructField("version", T.LongType())]
+)
+
+MANIFEST_SCHEMA = T.StructType(
     [
-        T.StructField("searchDate", T.DateType()),
         T.StructField("version", T.LongType()),
+        T.StructField("month", T.DateType()),
         T.StructField("snapshot", T.StringType()),
     ]
 )
@@ -61,74 +68,72 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def _ledger(spark: SparkSession, store_path: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{store_path}/ledger", LEDGER_SCHEMA)
+def _month_folders(spark: SparkSession, store_path: str, months: list[dt.date] | None = None) -> list[str]:
+    """Folders holding the current rows of ``months`` (all months if None):
+    one small row per month, read from the manifest."""
+    manifest = _read_or_none(spark, f"{store_path}/manifest", MANIFEST_SCHEMA)
+    if manifest is None:
+        return []
+    if months is not None:
+        manifest = manifest.where(F.col("month").isin(months))
+    latest = manifest.groupBy("month").agg(F.max(F.struct("version", "snapshot")).alias("_l"))
+    return [f"{row['_l']['snapshot']}/month={row['month'].isoformat()}" for row in latest.collect()]
 
 
-def _latest(spark: SparkSession, store_path: str) -> tuple[int, str | None]:
-    ledger = _ledger(spark, store_path)
-    if ledger is None:
-        return 0, None
-    row = ledger.agg(F.max(F.struct("version", "snapshot")).alias("_l")).first()["_l"]
-    return (0, None) if row is None else (row["version"], row["snapshot"])
+def _read_months(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).parquet(*folders)
 
 
 def current_version(spark: SparkSession, store_path: str) -> int:
     """Version of the latest merge (0 before the first one)."""
-    return _latest(spark, store_path)[0]
+    ledger = _read_or_none(spark, f"{store_path}/ledger", LEDGER_SCHEMA)
+    if ledger is None:
+        return 0
+    return ledger.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The table as of the latest merge (empty before the first one)."""
-    _, snapshot = _latest(spark, store_path)
-    if snapshot is None:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(snapshot)
+    return _read_months(spark, _month_folders(spark, store_path))
 
 
-def _pending(spark: SparkSession, store_path: str, days: Iterable[dt.date]) -> tuple[list[dt.date], int, str | None]:
-    """Days not yet in the ledger (ascending), the current version and its snapshot."""
+def _pending(spark: SparkSession, store_path: str, days: Iterable[dt.date]) -> tuple[list[dt.date], int]:
+    """Days not yet in the ledger (ascending) and the current version."""
     days = sorted(set(days))
-    ledger = _ledger(spark, store_path)
+    ledger = _read_or_none(spark, f"{store_path}/ledger", LEDGER_SCHEMA)
     if ledger is None:
-        return days, 0, None
+        return days, 0
     summary = ledger.agg(
-        F.max(F.struct("version", "snapshot")).alias("latest"),
+        F.coalesce(F.max("version"), F.lit(0)).alias("version"),
         F.collect_set(F.when(F.col("searchDate").isin(days), F.col("searchDate"))).alias("done"),
     ).first()
     done = set(summary["done"])
-    latest = summary["latest"]
-    version, snapshot = (0, None) if latest is None else (latest["version"], latest["snapshot"])
-    return [day for day in days if day not in done], version, snapshot
-
-
-def _merge(
-    spark: SparkSession,
-    store_path: str,
-    itineraries: DataFrame,
-    days: list[dt.date],
-    version: int,
-    snapshot: str | None,
-) -> tuple[int, str]:
+    return [day for day in days if day not in done], summary["version"]
+
+
+def _merge(spark: SparkSession, store_path: str, itineraries: DataFrame, days: list[dt.date], version: int) -> int:
     offers = clean_itineraries(itineraries.where(F.col("searchDate").isin(days)), distinct=False)
     batch = offers.groupBy(*KEY).agg(F.min("totalFare").alias("_fare"), F.max("searchDate").alias("_last"))
-    if snapshot is None:
-        old = spark.createDataFrame([], STORE_SCHEMA)
-    else:
-        old = spark.read.schema(STORE_SCHEMA).parquet(snapshot)
+    batch = workspace.materialize(batch)
+    months = [row[0] for row in batch.select(F.trunc("flightDate", "month")).distinct().collect()]
+    old = _read_months(spark, _month_folders(spark, store_path, months))
     merged = old.join(batch, KEY, "full_outer").select(
         *KEY,
         F.least("lowestFare", "_fare").alias("lowestFare"),
         F.greatest("lastSearchDate", "_last").alias("lastSearchDate"),
     )
     new_version = version + 1
-    # A fresh folder per attempt: a merge that died before its ledger entry
-    # leaves an unreferenced folder and never blocks the next attempt.
-    new_snapshot = f"{store_path}/snapshots/{new_version:08d}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(new_snapshot)
-    entries = spark.createDataFrame([(day, new_version, new_snapshot) for day in days], LEDGER_SCHEMA)
-    entries.write.mode("append").parquet(f"{store_path}/ledger")
-    return new_version, new_snapshot
+    snapshot = f"{store_path}/snapshots/{new_version:08d}-{uuid.uuid4().hex}"
+    with_month = merged.withColumn("month", F.trunc("flightDate", "month"))
+    with_month.repartition("month").write.mode("errorifexists").partitionBy("month").parquet(snapshot)
+    manifest = spark.createDataFrame([(new_version, month, snapshot) for month in months], MANIFEST_SCHEMA)
+    manifest.write.mode("append").parquet(f"{store_path}/manifest")
+    spark.createDataFrame([(day, new_version) for day in days], LEDGER_SCHEMA).write.mode("append").parquet(
+        f"{store_path}/ledger"
+    )
+    return new_version
 
 
 def merge_search_days(
@@ -136,10 +141,10 @@ def merge_search_days(
 ) -> int:
     """Merge the clean offers of ``days`` into the store; returns the version
     now current.  Days already merged are skipped."""
-    pending, version, snapshot = _pending(spark, store_path, days)
+    pending, version = _pending(spark, store_path, days)
     if not pending:
         return version
-    return _merge(spark, store_path, itineraries, pending, version, snapshot)[0]
+    return _merge(spark, store_path, itineraries, pending, version)
 
 
 def search_days(itineraries: DataFrame) -> list[dt.date]:
@@ -154,10 +159,9 @@ def merge_all_days(
     """Merge every search day in ascending order, ``days_per_merge`` days per
     merge (1 is the daily job; a backfill may take several days at once, which
     gives the same table because both merge rules are order-free)."""
-    pending, version, snapshot = _pending(spark, store_path, search_days(itineraries))
+    pending, version = _pending(spark, store_path, search_days(itineraries))
     for start in range(0, len(pending), days_per_merge):
-        chunk = pending[start : start + days_per_merge]
-        version, snapshot = _merge(spark, store_path, itineraries, chunk, version, snapshot)
+        version = _merge(spark, store_path, itineraries, pending[start : start + days_per_merge], version)
     return read_store(spark, store_path)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from farelens.plans import ingest, insights, network, prediction
 from farelens.sources.tables import read_table
+from tests.compare import assert_same_rows
 
 REPORTS = [
     insights.lead_time_fare_curve,
@@ -44,6 +45,4 @@ def tables(spark, sf0001, tmp_path_factory):
 @pytest.mark.parametrize("report", REPORTS, ids=lambda f: f.__name__)
 def test_prepared_table_gives_the_same_rows(tables, report):
     raw, clean = tables
-    def rows(df):
-        return sorted(map(tuple, df.collect()), key=str)
-    assert rows(report(clean, prepared=True)) == rows(report(raw))
+    assert_same_rows(report(clean, prepared=True).collect(), [tuple(r) for r in report(raw).collect()])

@@ -114,9 +114,9 @@ def test_daily_merge_ignores_an_unrecorded_snapshot(spark, sf001, tmp_path):
     store = str(tmp_path / "store")
     days = daily_merge.search_days(itineraries)[:3]
     daily_merge.merge_search_days(spark, store, itineraries, days[:1])
-    # What a merge that died before its ledger entry leaves behind.
+    # What a merge that died before its ledger and manifest entries leaves behind.
     spark.createDataFrame([("ZZZ", "ZZZ", None, 1.0, None)], daily_merge.STORE_SCHEMA).write.parquet(
-        f"{store}/snapshots/00000002-interrupted"
+        f"{store}/snapshots/00000002-interrupted/month=2022-06-01"
     )
     daily_merge.merge_search_days(spark, store, itineraries, days[1:])
     got = daily_merge.read_store(spark, store)
