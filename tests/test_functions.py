@@ -143,3 +143,22 @@ def test_labels_and_blank_defaults(spark):
         route_label("o", "d").alias("r"), airport_label("o", "n").alias("l"), default_if_blank("a", "I don't know.").alias("s")
     ).collect()
     assert [tuple(r) for r in got] == [("ATL → BOS", "ATL - Atlanta", "I don't know."), ("JFK → LAX", "JFK - Kennedy", " hi ")]
+
+
+def test_first_segment_and_utc_day(spark):
+    import datetime as dt
+
+    from farelens.functions.dates import utc_day
+    from farelens.functions.text import first_segment
+
+    df = spark.createDataFrame(
+        [("Harbor Jet||Delta", dt.datetime(2022, 5, 1, 23, 30, tzinfo=dt.timezone.utc)), ("Delta", None), (None, None)],
+        "a string, t timestamp",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = df.select(first_segment("a").alias("s"), utc_day("t").alias("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [(r.s, r.d) for r in got] == [("Harbor Jet", dt.date(2022, 5, 1)), ("Delta", None), (None, None)]
