@@ -69,3 +69,17 @@ def test_backtest_counts_each_later_flight_once(spark, sf001):
     assert backtest.agg(F.sum("flights")).first()[0] == flights
     assert backtest.where(F.col("waits") > F.col("flights")).count() == 0
     assert backtest.where((F.col("waits") == 0) & (F.col("totalSaving") != 0)).count() == 0
+
+
+def test_late_rows_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from farelens.plans import quality
+
+    itineraries = read_table(spark, sf001, "itineraries")
+    in_utc = sorted(map(tuple, quality.late_loaded_rows(itineraries).collect()))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = sorted(map(tuple, quality.late_loaded_rows(itineraries).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert elsewhere == in_utc
