@@ -90,10 +90,16 @@ def displayed_answers(questions: DataFrame, responses: DataFrame) -> DataFrame:
 
 def chat_transcript(questions: DataFrame, responses: DataFrame) -> DataFrame:
     """Per question: distinct attempts, final status, wait and answer."""
-    latest = latest_response(responses, ["attempt", "response_id", "status", "body", "received_at"])
-    attempts = responses.groupBy("question_id").agg(F.count_distinct("response_id").alias("attempts"))
+    order = F.struct("attempt", "response_id", "status", "body", "received_at")
+    per_question = responses.groupBy("question_id").agg(
+        F.max(order).alias("_latest"), F.count_distinct("response_id").alias("attempts")
+    )
+    latest = per_question.select(
+        "question_id",
+        "attempts",
+        *[F.col(f"_latest.{c}").alias(c) for c in ("attempt", "response_id", "status", "body", "received_at")],
+    )
     joined = questions.select("question_id", "question", "asked_at").join(latest, "question_id", "left")
-    joined = joined.join(attempts, "question_id", "left")
     wait = (F.unix_micros("received_at") - F.unix_micros("asked_at")) / F.lit(1_000_000.0)
     return joined.select(
         "question_id",
