@@ -125,12 +125,14 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
 def unanswered_questions(questions: DataFrame, responses: DataFrame) -> DataFrame:
     """Valid questions without any usable, non-empty answer, with the status
     of their latest response."""
-    usable = (F.col("status") == 200) & (F.length(answer_text("body")) > 0)
-    answered = responses.where(usable).select("question_id").distinct()
-    latest = latest_response(responses, ["attempt", "response_id", "status"])
-    open_questions = valid_questions(questions).join(answered, "question_id", "left_anti")
-    joined = open_questions.join(latest, "question_id", "left")
-    return joined.select("question_id", "question", F.col("status").alias("lastStatus"))
+    usable = (F.col("status") == 200) & F.coalesce(F.length(answer_text("body")) > 0, F.lit(False))
+    per_question = responses.groupBy("question_id").agg(
+        F.max(F.struct("attempt", "response_id", "status")).alias("_latest"),
+        F.max(usable).alias("_answered"),
+    )
+    joined = valid_questions(questions).join(per_question, "question_id", "left")
+    still_open = joined.where(~F.coalesce(F.col("_answered"), F.lit(False)))
+    return still_open.select("question_id", "question", F.col("_latest.status").alias("lastStatus"))
 
 
 # -- export records and context --------------------------------------------------
