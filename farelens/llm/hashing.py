@@ -89,14 +89,13 @@ def shingle_counts(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray,
     short = np.flatnonzero((per_text > 0) & (per_text < size))
     if short.size:
         ends = np.cumsum(per_text)
-        whole = []
-        for text in short:
-            value = np.uint64(per_text[text])
-            for word in hashes[ends[text] - per_text[text] : ends[text]]:
-                value = mix(np.array([value * _BASE + word], np.uint64))[0]
-            whole.append(value)
+        places = np.arange(size - 1) + (ends - per_text)[short, None]
+        padded = np.where(places < ends[short, None], hashes[np.minimum(places, hashes.size - 1)], np.uint64(0))
+        whole = np.zeros(short.size, np.uint64)
+        for place in range(size - 1):
+            whole = mix(whole * _BASE + padded[:, place])
         text_index = np.concatenate((text_index, short))
-        grams = np.concatenate((grams, np.array(whole, np.uint64)))
+        grams = np.concatenate((grams, whole))
     keys = mix(grams ^ mix(text_index.astype(np.uint64)))
     order = np.argsort(keys)
     keys = keys[order]

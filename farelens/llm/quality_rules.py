@@ -168,8 +168,11 @@ def quality_verdicts(docs: DataFrame, min_posterior: float = MIN_POSTERIOR) -> D
 
 
 def keep_good_documents(docs: DataFrame, min_posterior: float = MIN_POSTERIOR) -> DataFrame:
-    """The rows of ``docs`` that ``quality_verdicts`` keeps, unchanged."""
-    judged = measured(docs).withColumn("votes", votes())
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, unchanged.
+
+    The measured rows are stored: the votes are counted and the rows filtered
+    from there, and the texts are measured once."""
+    judged = stored(measured(docs).select("row", "n_words", "n_repeat_words", votes().alias("votes")), "quality")
     posterior = fit_votes(judged).column(F.col("votes"))
     return judged.where(~base_failed() & (posterior >= min_posterior)).select("row.*")
 
