@@ -1,11 +1,13 @@
 """Groups of linked rows, found without comparing all pairs.
 
 Candidates come in buckets (rows that share a blocking key).  Members of a
-bucket are first compared with one leader each; whatever those links already
-join needs no further comparison.  Only members still outside their leader's
-group are then compared with the whole rest of the bucket, so every link that
-could join two groups is tested, while a large group of copies costs one
-comparison a member."""
+bucket are first compared with its leader, the member that meets the most rows in
+all its buckets: copies are often near their original and not near each other,
+and the original keeps the most company.  Whatever those links already join needs
+no further comparison.  Only members still
+outside their bucket's main group are then compared with the whole rest of the
+bucket, so every link that could join two groups is tested, while a large group
+of copies costs a few comparisons a member."""
 
 from __future__ import annotations
 
@@ -66,21 +68,23 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     ``members`` holds ``bucket, id``; ``verify`` takes candidate pairs ``a, b``
     (distinct, ``a < b``) and returns those that are really similar.  Ids
     without any link are absent from the result."""
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("_last"))
-    leaders = leaders.where("leader < _last").drop("_last")
-    members = stored(members.join(leaders, "bucket"), "buckets")
-
-    nearest = members.groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a")).where("a < b")
-    links = stored(verify(nearest.select("a", "b")), "links")
-    tested = nearest.select("a", "b")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "bucket"), "buckets")
+    company = members.groupBy("id").agg(F.sum("size").alias("company"))
+    ranked = members.join(company, "id").select("bucket", "id", F.struct("company", (-F.col("id")).alias("id")).alias("rank"))
+    leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("leader"))
+    members = stored(ranked.join(leaders, "bucket").select("bucket", "id", "leader"), "buckets")
+
+    best = members.groupBy("id").agg((-F.max("leader")["id"]).alias("leader"))
+    members = members.withColumn("leader", -F.col("leader.id"))
+    nearest = _pairs(best.where("id <> leader"), "leader", "id")
+    links = stored(verify(nearest), "links")
     groups = connected_groups(links)
 
-    open_pairs = _with_groups(members, groups).where("group_id <> leader_group")
-    with_leader = open_pairs.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    with_leader = stored(with_leader.join(tested, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(stored(verify(with_leader), "links"))
-    tested = tested.union(with_leader)
-    groups = connected_groups(links)
+    apart = _with_groups(members, groups).where("group_id <> leader_group")
+    others = stored(_pairs(apart, "leader", "id").join(nearest, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(stored(verify(others), "links"))
+    tested, groups = nearest.union(others), connected_groups(links)
 
     placed = stored(_with_groups(members, groups), "buckets")
     outside = placed.where("group_id <> leader_group").select(
@@ -89,14 +93,17 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     rest = (
         outside.join(placed, "bucket")
         .where("left_group <> group_id")
-        .select(F.least("left_id", "id").alias("a"), F.greatest("left_id", "id").alias("b"))
-        .distinct()
-        .join(tested, ["a", "b"], "left_anti")
     )
+    rest = _pairs(rest, "left_id", "id").join(tested, ["a", "b"], "left_anti")
     last_links = stored(verify(stored(rest, "pairs")), "links")
     return connected_groups(links.union(last_links))
 
 
+def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
+    """Distinct ``a, b`` of two id columns, the smaller id first."""
+    return rows.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
+
+
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with the present group of each id and of its leader; an id
     without a link is a group of its own."""
