@@ -9,6 +9,8 @@ Two readings exist:
 * ``iso_minutes`` is the strict reading of ``P[nD][T[nH][nM][nS]]``: days, hours
   and minutes are added up, seconds are dropped, anything else gives NULL.
 
+A duration beyond the range of an int gives NULL under both readings.
+
 Both are native expressions, so a filter on them stays inside whole-stage codegen.
 """
 
@@ -20,16 +22,27 @@ from pyspark.sql import functions as F
 from farelens.functions._util import as_col
 
 # Strict ISO-8601 duration: optional days, then an optional time part.
-ISO_DURATION_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$"
+ISO_DURATION_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?\z"
+
+
+def _number(digits: Column) -> Column:
+    """Digits as a long: 0 when absent, NULL when out of range."""
+    return F.when(digits.isNull(), F.lit(0).cast("long")).otherwise(digits.try_cast("long"))
+
+
+def _total(*parts: tuple[Column, int]) -> Column:
+    """Sum of amounts times minutes, as an int; NULL when out of range."""
+    total = F.lit(0).cast("long")
+    for amount, minutes in parts:
+        total = F.try_add(total, F.try_multiply(amount, F.lit(minutes).cast("long")))
+    return total.try_cast("int")
 
 
 def positional_minutes(text) -> Column:
     """First digit run * 60 + second digit run (0 if absent); 0 without digits."""
     text = as_col(text)
     runs = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
-    hours = F.coalesce(F.get(runs, 0).try_cast("int"), F.lit(0))
-    minutes = F.coalesce(F.get(runs, 1).try_cast("int"), F.lit(0))
-    return F.when(text.isNull(), F.lit(None).cast("int")).otherwise(hours * 60 + minutes)
+    return F.when(text.isNotNull(), _total((_number(F.get(runs, 0)), 60), (_number(F.get(runs, 1)), 1)))
 
 
 def iso_minutes(text) -> Column:
@@ -37,14 +50,10 @@ def iso_minutes(text) -> Column:
     text = as_col(text)
 
     def part(group: int) -> Column:
-        return F.coalesce(
-            F.nullif(F.regexp_extract(text, ISO_DURATION_PATTERN, group), F.lit("")).try_cast("long"),
-            F.lit(0).cast("long"),
-        )
+        return _number(F.nullif(F.regexp_extract(text, ISO_DURATION_PATTERN, group), F.lit("")))
 
-    total = part(1) * 1440 + part(2) * 60 + part(3)
     valid = text.rlike(ISO_DURATION_PATTERN) & text.rlike("[0-9]")
-    return F.when(valid, total.try_cast("int"))
+    return F.when(valid, _total((part(1), 1440), (part(2), 60), (part(3), 1)))
 
 
 def duration_minutes(text, mode: str = "iso") -> Column:

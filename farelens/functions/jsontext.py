@@ -12,6 +12,8 @@ UDF.  Cheap JVM-side filters run first so that only candidate lines reach Python
 from __future__ import annotations
 
 import json
+import math
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,14 +31,29 @@ def _canonical(line):
     if line is None:
         return None
     try:
-        value = json.loads(line, parse_constant=_reject_constant)
+        value = json.loads(line, parse_constant=_reject_constant, parse_float=_number, parse_int=_number)
         if not isinstance(value, dict) or not value:
             return None
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+        text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+        text = _KEPT_NUMBER.sub(r"\1", text)
+        return _LONE_SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
     except (ValueError, RecursionError):
         return None
 
 
+# Numbers beyond Python's range are carried as marked text and written as they were.
+_NUMBER_MARK = "\x00number:"
+_KEPT_NUMBER = re.compile(r'"\\u0000number:([-+.0-9eE]+)"')
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _number(text):
+    if len(text) > 4000:
+        return _NUMBER_MARK + text
+    value = float(text) if set(text) & set(".eE") else int(text)
+    return value if value not in (math.inf, -math.inf) else _NUMBER_MARK + text
+
+
 def _reject_constant(name):
     # NaN and Infinity are not JSON.
     raise ValueError(name)
@@ -57,8 +74,16 @@ def canonical_object(line) -> Column:
 
 def answer_variant(body) -> Column:
     """The value at ``choices[0].message.content`` of a JSON body, as a variant
-    (NULL when the body is not JSON or the path is missing)."""
-    return F.try_variant_get(F.try_parse_json(as_col(body)), ANSWER_PATH, "variant")
+    (NULL when the body is not JSON or the path is missing).
+
+    The parser stops after the first value.  A body that also parses inside an
+    array and inside an object has nothing behind that value."""
+    body = as_col(body)
+    alone = (
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    )
+    return F.when(alone, F.try_variant_get(F.try_parse_json(body), ANSWER_PATH, "variant"))
 
 
 def answer_text(body) -> Column:

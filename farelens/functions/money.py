@@ -19,12 +19,6 @@ def cents(fare) -> Column:
     return F.round(as_col(fare) * 100).cast("long")
 
 
-def exact_mean(fare) -> Column:
-    """Aggregate: exact mean of the non-null fares, NULL when there are none."""
-    fare = as_col(fare)
-    return F.try_divide(F.sum(cents(fare)).cast("double"), F.count(fare) * F.lit(100.0))
-
-
 def mean_from_parts(cent_sum, count) -> Column:
     """Mean from a cents sum and a row count computed earlier."""
     return F.try_divide(as_col(cent_sum).cast("double"), as_col(count) * F.lit(100.0))

@@ -36,7 +36,7 @@ def clean_code(code) -> Column:
 def is_airport_code(code) -> Column:
     """Exactly three letters A-Z (NULL is not a code)."""
     code = as_col(code)
-    return F.coalesce(code.rlike(r"^[A-Z]{3}$"), F.lit(False))
+    return F.coalesce(code.rlike(r"^[A-Z]{3}\z"), F.lit(False))
 
 
 def first_segment(text, separator: str = "||") -> Column:

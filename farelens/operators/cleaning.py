@@ -81,8 +81,3 @@ def clean_itineraries(raw: DataFrame, distinct: bool = True, prepared: bool = Fa
         return raw
     rows = valid_rows(raw)
     return rows.dropDuplicates() if distinct else rows
-
-
-def with_duration_minutes(df: DataFrame) -> DataFrame:
-    """Adds ``durationMinutes``, the strict ISO reading of ``travelDuration``."""
-    return df.withColumn("durationMinutes", iso_minutes("travelDuration"))

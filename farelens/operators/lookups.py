@@ -20,11 +20,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -
     return df
 
 
-def airport_positions(directory: DataFrame) -> DataFrame:
-    """``code, latitude, longitude`` of the directory, checked for broadcast."""
-    return bounded_broadcast(directory.select("code", "latitude", "longitude"))
-
-
 def attach_positions(
     pairs: DataFrame,
     positions: DataFrame,

@@ -34,15 +34,6 @@ def filter_max_duration(df: DataFrame, max_minutes: int, minutes: Column) -> Dat
     return df.where(minutes <= max_minutes)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> Column:
-    """Join condition treating NULL keys as equal (a NULL code is a route key)."""
-    condition = None
-    for key in keys:
-        term = left[key].eqNullSafe(right[key])
-        condition = term if condition is None else condition & term
-    return condition
-
-
 def top_k(df: DataFrame, measure: str, n: int, tie_break: Iterable[str]) -> DataFrame:
     """First ``n`` rows by ``measure`` descending, ties by ``tie_break``
     ascending with NULLs first.  ``orderBy`` directly followed by ``limit``

@@ -21,6 +21,7 @@ from farelens.functions.money import cents, mean_from_parts
 from farelens.functions.text import first_segment
 from farelens.operators.cleaning import clean_itineraries
 from farelens.operators.fares import fare_summary
+from farelens.operators.lookups import bounded_broadcast
 from farelens.operators.routes import DESTINATION, MAIN_AIRPORTS, ORIGIN, ROUTE
 from farelens.plans.sql_fragments import CLEAN_ITINERARIES_SQL, VALID_ITINERARIES_SQL, exact_mean_sql, iso_minutes_sql
 from farelens.sources.tables import read_table
@@ -124,7 +125,10 @@ def price_drops(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
     search day; the window then sees at most one row per search day."""
     clean = clean_itineraries(itineraries, prepared=prepared)
     rows = clean.select("legId", "flightDate", "searchDate", *ROUTE, "totalFare")
-    fares = rows.groupBy("legId", "flightDate", "searchDate", *ROUTE).agg(F.min("totalFare").alias("fare"))
+    cheapest = F.min(F.struct(F.col("totalFare").alias("fare"), *ROUTE)).alias("_cheapest")
+    fares = rows.groupBy("legId", "flightDate", "searchDate").agg(cheapest).select(
+        "legId", "flightDate", "searchDate", "_cheapest.*"
+    )
     series = Window.partitionBy("legId", "flightDate").orderBy("searchDate")
     with_previous = fares.select(
         "*",
@@ -278,14 +282,15 @@ def seat_scarcity_fares(itineraries: DataFrame, prepared: bool = False) -> DataF
 def fare_outliers(itineraries: DataFrame, threshold: float = 3.0, prepared: bool = False) -> DataFrame:
     """Clean offers more than ``threshold`` population standard deviations
     from their route's exact mean fare.  Route statistics are one row per
-    route and are joined back (AQE broadcasts them when small)."""
+    route: they are stored and, after a check of their number, broadcast, so raw
+    rows are never shuffled by route."""
     clean = clean_itineraries(itineraries, prepared=prepared)
     rows = clean.select("legId", "searchDate", "flightDate", *ROUTE, "totalFare")
     stats = rows.groupBy(*ROUTE).agg(
         mean_from_parts(F.sum(cents("totalFare")), F.count(F.lit(1))).alias("_m"),
         F.stddev_pop("totalFare").alias("_s"),
     )
-    joined = rows.join(stats, ROUTE).where(
+    joined = rows.join(bounded_broadcast(workspace.materialize(stats)), ROUTE).where(
         (F.col("_s") > 0) & (F.abs(F.col("totalFare") - F.col("_m")) > threshold * F.col("_s"))
     )
     z_score = (F.col("totalFare") - F.col("_m")) / F.col("_s")

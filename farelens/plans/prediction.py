@@ -7,10 +7,9 @@ absolute error; every statistic is a ``percentile_approx`` aggregate with a
 partial step per task, and the fitted tables hold one row per route or feature
 value, so scoring is a few joins with small tables.
 
-``buy_or_wait`` learns, per route and lead-time bucket, what waiting for the
-next search of the same flight date brought on average, and advises waiting at
-the latest search of a date only when that saved money over enough
-observations.  ``buy_or_wait_backtest`` replays the advice on later flights
+``buy_or_wait`` learns, per route and lead-time bucket, what a shopper saves who
+waits for the first cheaper search of the same flight date and buys at the last
+one otherwise, and advises waiting when that saves money on average.  ``buy_or_wait_backtest`` replays the advice on later flights
 with odds learned from earlier ones.
 """
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens import workspace
+from farelens.functions.money import cents
 from farelens.operators.cleaning import clean_itineraries
 from farelens.operators.routes import ROUTE
 from farelens.sources.tables import read_table
@@ -150,44 +150,61 @@ def mean_absolute_error(scored: DataFrame) -> DataFrame:
 
 def _daily_offers(itineraries: DataFrame, prepared: bool) -> DataFrame:
     """Lowest clean fare per route, flight date and search day, with the lead
-    time and its bucket, and the lowest fare of the next search day of the same
-    flight date.  Windows see one row per search day."""
-    clean = clean_itineraries(itineraries, prepared=prepared)
+    time and its bucket, and the fare that waiting brings (``_waited``): that of
+    the first cheaper later search, else of the last search.  Windows see one row
+    per search day."""
+    clean = clean_itineraries(itineraries, distinct=False, prepared=prepared)
     rows = clean.select(*ROUTE, "flightDate", "searchDate", "totalFare")
     daily = rows.groupBy(*ROUTE, "flightDate", "searchDate").agg(F.min("totalFare").alias("fare"))
-    series = Window.partitionBy(*ROUTE, "flightDate").orderBy("searchDate")
+    later = Window.partitionBy(*ROUTE, "flightDate").orderBy("searchDate").rowsBetween(1, Window.unboundedFollowing)
+    daily = daily.withColumn("_later", F.collect_list("fare").over(later))
+    cheaper = F.filter("_later", lambda fare: fare < F.col("fare"))
     return daily.withColumns(
         {
             "leadDays": F.datediff("flightDate", "searchDate"),
             "_lead": lead_bucket(F.datediff("flightDate", "searchDate")),
-            "_next_fare": F.lead("fare").over(series),
+            "_waited": F.coalesce(F.get(cheaper, F.lit(0)), F.try_element_at("_later", F.lit(-1))),
             "_is_latest": F.max("searchDate").over(Window.partitionBy(*ROUTE, "flightDate")) == F.col("searchDate"),
             "_is_first": F.min("searchDate").over(Window.partitionBy(*ROUTE, "flightDate")) == F.col("searchDate"),
         }
     )
 
 
-MIN_OBSERVATIONS = 30
+GROUP_WEIGHT = 20
 
 
 def drop_odds(observed: DataFrame) -> DataFrame:
-    """Per route and lead-time bucket, from searches followed by another search
-    of the same flight date: how often the next search was cheaper, and the
-    mean saving (negative when fares usually rise) of waiting for it."""
-    history = observed.where(F.col("_next_fare").isNotNull())
-    return history.groupBy(*ROUTE, "_lead").agg(
-        F.avg((F.col("_next_fare") < F.col("fare")).cast("double")).alias("dropProbability"),
-        F.avg(F.col("fare") - F.col("_next_fare")).alias("expectedSaving"),
+    """Per route and lead-time bucket, from searches with a later search of the
+    same flight date: how often waiting found a lower fare, and the mean saving
+    (negative when fares rose).
+
+    A route with few observations says little, so all routes' mean of the same
+    lead-time bucket joins each estimate with the weight of ``GROUP_WEIGHT``
+    observations.  Savings are summed in cents."""
+    history = observed.where(F.col("_waited").isNotNull())
+    saving = cents("fare") - cents("_waited")
+    parts = history.groupBy(*ROUTE, "_lead").agg(
         F.count(F.lit(1)).alias("observations"),
+        F.count(F.when(saving > 0, F.lit(1))).alias("_drops"),
+        F.sum(saving).alias("_saved"),
+    )
+    group = parts.groupBy("_lead").agg(
+        (F.sum("_drops") / F.sum("observations")).alias("_group_drops"),
+        (F.sum("_saved") / F.sum("observations")).alias("_group_saved"),
+    )
+    blend = lambda total, mean: (F.col(total) + GROUP_WEIGHT * F.col(mean)) / (F.col("observations") + GROUP_WEIGHT)
+    return parts.join(group, "_lead").select(
+        *ROUTE,
+        "_lead",
+        blend("_drops", "_group_drops").alias("dropProbability"),
+        (blend("_saved", "_group_saved") / 100).alias("expectedSaving"),
+        "observations",
     )
 
 
-def _advice(expected_saving: Column, observations: Column) -> Column:
-    """``wait`` when waiting for the next search saved money on average over
-    enough observations, else ``buy``."""
-    enough = F.coalesce(observations, F.lit(0)) >= MIN_OBSERVATIONS
-    saves = F.coalesce(expected_saving, F.lit(0.0)) > 0
-    return F.when(enough & saves, F.lit("wait")).otherwise(F.lit("buy"))
+def _advice(expected_saving: Column) -> Column:
+    """``wait`` when waiting is expected to save money, else ``buy``."""
+    return F.when(F.coalesce(expected_saving, F.lit(0.0)) > 0, F.lit("wait")).otherwise(F.lit("buy"))
 
 
 def buy_or_wait(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
@@ -207,7 +224,7 @@ def buy_or_wait(itineraries: DataFrame, prepared: bool = False) -> DataFrame:
         "dropProbability",
         "expectedSaving",
         F.coalesce(F.col("observations"), F.lit(0)).alias("observations"),
-        _advice(F.col("expectedSaving"), F.col("observations")).alias("advice"),
+        _advice(F.col("expectedSaving")).alias("advice"),
     )
 
 
@@ -216,15 +233,15 @@ def buy_or_wait_backtest(
 ) -> DataFrame:
     """Replays the advice on flights departing on or after ``flights_from``,
     with odds learned only from flights that departed before it.  At the first
-    search of each flight date, ``wait`` buys at the next search day's lowest
-    fare (or now, if there is none) and ``buy`` pays the current fare.  Per
+    search of each flight date, ``wait`` buys at the first cheaper later search,
+    else at the last one, and ``buy`` pays the current fare.  Per
     route: flights, waits, and the saving against always buying at once."""
     observed = _daily_offers(itineraries, prepared)
     odds = drop_odds(observed.where(F.col("flightDate") < F.lit(flights_from)))
     first = observed.where(F.col("_is_first") & (F.col("flightDate") >= F.lit(flights_from)))
     decided = first.join(odds, [*ROUTE, "_lead"], "left")
-    wait = _advice(F.col("expectedSaving"), F.col("observations")) == "wait"
-    paid = F.when(wait, F.coalesce(F.col("_next_fare"), F.col("fare"))).otherwise(F.col("fare"))
+    wait = _advice(F.col("expectedSaving")) == "wait"
+    paid = F.when(wait, F.coalesce(F.col("_waited"), F.col("fare"))).otherwise(F.col("fare"))
     outcomes = decided.select(*ROUTE, wait.alias("_wait"), (F.col("fare") - paid).alias("_saving"))
     return outcomes.groupBy(*ROUTE).agg(
         F.count(F.lit(1)).alias("flights"),

@@ -55,6 +55,7 @@ def read_csv_reports(
     reader = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -72,12 +73,12 @@ def read_csv_reports(
     return frame.select(decoded.alias(origin), *schema.fieldNames())
 
 
-_IDENTIFIER = re.compile(r"^[A-Za-z0-9_]+$")
+_IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 
 
 def check_identifier(name: str) -> str:
     """Return ``name`` if it is letters, digits and underscores; raise otherwise."""
-    if not _IDENTIFIER.match(name):
+    if not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"invalid SQL identifier {name!r}: use letters, digits and underscores")
     return name
 

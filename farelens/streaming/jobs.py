@@ -18,7 +18,7 @@ from farelens.functions.jsontext import NO_RESPONSE, extract_answer
 from farelens.plans.sql_fragments import CLEAN_ITINERARIES_SQL
 from farelens.operators.cleaning import valid_rows
 from farelens.operators.routes import DESTINATION, ORIGIN, ROUTE
-from farelens.sources.tables import ITINERARIES, RESPONSES, read_table
+from farelens.sources.tables import ITINERARIES, RESPONSES, SCHEMAS, read_table, table_path
 from farelens.streaming.upsert_log import batch_writer, current_table, run_to_completion
 
 ROUTE_COUNT_SCHEMA = T.StructType(
@@ -169,26 +169,40 @@ def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def _source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream table ``name`` from, and the file name to keep to when
+    the table is one file among others instead of a folder of part files."""
+    path = table_path(tables_dir, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    if any(file.endswith(f"/{name}.parquet") for file in files):
+        return tables_dir, f"{name}.parquet"
+    return path, None
+
+
 def run_streaming_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, checkpoint = _folders(spark, "streaming_route_counts")
-    return route_counts_stream(spark, tables_dir, log, checkpoint, glob="itineraries.parquet")
+    source, glob = _source(spark, tables_dir, "itineraries")
+    return route_counts_stream(spark, source, log, checkpoint, glob=glob)
 
 
 def run_streaming_daily_lowest_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, checkpoint = _folders(spark, "streaming_daily_lowest_fares")
-    table = daily_lowest_fares_stream(spark, tables_dir, log, checkpoint, glob="itineraries.parquet")
+    source, glob = _source(spark, tables_dir, "itineraries")
+    table = daily_lowest_fares_stream(spark, source, log, checkpoint, glob=glob)
     return table.select(*ROUTE, "flightDate", "lowestFare", "offers", "dayOfWeek")
 
 
 def run_on_time_search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, checkpoint = _folders(spark, "on_time_search_counts")
-    return on_time_search_counts_stream(spark, tables_dir, log, checkpoint, glob="itineraries.parquet")
+    source, glob = _source(spark, tables_dir, "itineraries")
+    return on_time_search_counts_stream(spark, source, log, checkpoint, glob=glob)
 
 
 def run_streaming_latest_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, checkpoint = _folders(spark, "streaming_latest_answers")
+    source, glob = _source(spark, tables_dir, "responses")
     questions = read_table(spark, tables_dir, "questions")
-    return latest_answers_stream(spark, tables_dir, questions, log, checkpoint, glob="responses.parquet")
+    return latest_answers_stream(spark, source, questions, log, checkpoint, glob=glob)
 
 
 # -- the same results stated as DuckDB SQL ---------------------------------------
