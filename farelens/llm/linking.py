@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.tables import stored
@@ -62,12 +62,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _ordered(linked.union(smallest.select(F.col("least_id"), F.col("b"))))
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    members: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    profiles: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[str, str], Column],
+) -> DataFrame:
     """``id, group_id`` of all ids that some verified link joins to another.
 
     ``members`` holds ``bucket, id``; ``verify`` takes candidate pairs ``a, b``
-    (distinct, ``a < b``) and returns those that are really similar.  Ids
-    without any link are absent from the result."""
+    (distinct, ``a < b``) and returns those that are really similar.
+    ``profiles`` takes a table of ``id`` and returns it with columns of numbers;
+    ``may_link`` takes the aliases of two such tables and is false only for pairs
+    that can't be similar.  Ids without any link are absent from the
+    result."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(sizes, "bucket"), "buckets")
     company = members.groupBy("id").agg(F.sum("size").alias("company"))
@@ -87,14 +95,13 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     tested, groups = nearest.union(others), connected_groups(links)
 
     placed = stored(_with_groups(members, groups), "buckets")
-    outside = placed.where("group_id <> leader_group").select(
-        "bucket", F.col("id").alias("left_id"), F.col("group_id").alias("left_group")
-    )
-    rest = (
-        outside.join(placed, "bucket")
-        .where("left_group <> group_id")
-    )
-    rest = _pairs(rest, "left_id", "id").join(tested, ["a", "b"], "left_anti")
+    outside = placed.where("group_id <> leader_group")
+    open_buckets = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi")
+    known = stored(profiles(open_buckets.select("id").distinct()), "profiles")
+    left, right = outside.join(known, "id").alias("x"), open_buckets.join(known, "id").alias("y")
+    separate = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group_id") != F.col("y.group_id"))
+    rest = left.join(right, separate & may_link("x", "y"))
+    rest = _pairs(rest, "x.id", "y.id").join(tested, ["a", "b"], "left_anti")
     last_links = stored(verify(stored(rest, "pairs")), "links")
     return connected_groups(links.union(last_links))
 

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.hashing import mix, shingle_counts, text_chunks
@@ -28,6 +28,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 ROWS_PER_BAND = 5
+PROFILE_PARTS = 32
 
 
 def _uniform(hashes: np.ndarray) -> np.ndarray:
@@ -121,6 +122,36 @@ def _pair_chunks(both: list[str]) -> Iterator[tuple[int, list[str]]]:
         yield 2 * start, both[2 * start : 2 * (start + len(chunk))]
 
 
+def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start, texts in text_chunks(batch["text"].tolist()):
+            owner, items, counts = shingle_counts(texts, SHINGLE_WORDS)
+            ids = batch["doc_id"].to_numpy()[start + owner]
+            yield pd.DataFrame({"id": ids, "item": items.view(np.int64), "n": counts})
+
+
+def _shared_mass(texts: DataFrame) -> DataFrame:
+    """``id, size, part0, ...``: how many shingles a document has, and how many of
+    them, by part of the hash range, another document of ``texts`` has as well."""
+    shingles = stored(texts.mapInPandas(_shingle_rows, "id long, item long, n long"), "shingles")
+    owners = shingles.groupBy("item").agg(F.min("id").alias("id"), F.max("id").alias("other"), F.sum("n").alias("n"))
+    unshared = owners.where("id = other").select("id", "item", F.lit(0).alias("size"), (-F.col("n")).alias("n"))
+    counted = shingles.select("id", "item", F.col("n").alias("size"), "n").union(unshared)
+    parts = counted.groupBy("id", F.pmod("item", F.lit(PROFILE_PARTS)).alias("part")).agg(
+        F.sum("size").alias("size"), F.sum("n").alias("n")
+    )
+    masses = [F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"part{part}") for part in range(PROFILE_PARTS)]
+    return parts.groupBy("id").agg(F.sum("size").alias("size"), *masses)
+
+
+def _may_overlap(left: str, right: str, min_similarity: float) -> Column:
+    """Whether two documents can reach the similarity: in every part of the hash
+    range they share at most the smaller of their two masses."""
+    common = sum(F.least(f"{left}.part{part}", f"{right}.part{part}") for part in range(PROFILE_PARTS))
+    sizes = F.col(f"{left}.size") + F.col(f"{right}.size")
+    return common * (1 + min_similarity) >= min_similarity * sizes - 1e-6
+
+
 def near_duplicate_classes(
     docs: DataFrame, min_similarity: float = MIN_SIMILARITY, bands: int = BANDS, rows: int = ROWS_PER_BAND
 ) -> DataFrame:
@@ -147,15 +178,22 @@ def near_duplicate_classes(
     )
     contents = stored(contents, "contents")
 
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
     def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        found = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+        found = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "texts")
         joined = pairs.join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
             found.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
         )
         return joined.mapInPandas(lambda it: _overlaps(it, min_similarity), "a long, b long")
 
-    groups = linked_groups(contents.select(F.explode("bands").alias("bucket"), "id"), verify)
+    groups = linked_groups(
+        contents.select(F.explode("bands").alias("bucket"), "id"),
+        verify,
+        lambda ids: _shared_mass(texts_of(ids.select(F.col("id").alias("doc_id")))),
+        lambda left, right: _may_overlap(left, right, min_similarity),
+    )
     classes = contents.join(groups, "id", "left").select("content", F.coalesce("group_id", "id").alias("class_id"))
     return (
         marked.select("doc_id", "content")
