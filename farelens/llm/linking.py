@@ -86,12 +86,12 @@ def linked_groups(
     best = members.groupBy("id").agg((-F.max("leader")["id"]).alias("leader"))
     members = members.withColumn("leader", -F.col("leader.id"))
     nearest = _pairs(best.where("id <> leader"), "leader", "id")
-    links = stored(verify(nearest), "links")
+    links = stored(verify(_spread(nearest)), "links")
     groups = connected_groups(links)
 
     apart = _with_groups(members, groups).where("group_id <> leader_group")
     others = stored(_pairs(apart, "leader", "id").join(nearest, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(stored(verify(others), "links"))
+    links = links.union(stored(verify(_spread(others)), "links"))
     tested, groups = nearest.union(others), connected_groups(links)
 
     placed = stored(_with_groups(members, groups), "buckets")
@@ -102,7 +102,7 @@ def linked_groups(
     separate = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group_id") != F.col("y.group_id"))
     rest = left.join(right, separate & may_link("x", "y"))
     rest = _pairs(rest, "x.id", "y.id").join(tested, ["a", "b"], "left_anti")
-    last_links = stored(verify(stored(rest, "pairs")), "links")
+    last_links = stored(verify(_spread(stored(rest, "pairs"))), "links")
     return connected_groups(links.union(last_links))
 
 
@@ -111,6 +111,12 @@ def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
     return rows.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
 
 
+def _spread(pairs: DataFrame) -> DataFrame:
+    """Pairs are small and their comparison is slow, so they are dealt out by
+    number; by size they would all meet in a few tasks."""
+    return pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+
+
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with the present group of each id and of its leader; an id
     without a link is a group of its own."""
