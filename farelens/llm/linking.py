@@ -4,10 +4,13 @@ Candidates come in buckets (rows that share a blocking key).  Members of a
 bucket are first compared with its leader, the member that meets the most rows in
 all its buckets: copies are often near their original and not near each other,
 and the original keeps the most company.  Whatever those links already join needs
-no further comparison.  Only members still
-outside their bucket's main group are then compared with the whole rest of the
-bucket, so every link that could join two groups is tested, while a large group
-of copies costs a few comparisons a member."""
+no further comparison.  Members still outside their bucket's main group are tried
+on a few more of its members.
+
+Those that stay outside could be linked to anything in the bucket.  There a
+profile of each row, a few numbers that bound the similarity of a pair from
+above, rules pairs out inside the join; only pairs that may be similar leave it
+and are verified.  So every link that could join two groups is tested."""
 
 from __future__ import annotations
 
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 from farelens.llm.tables import stored
 
+TRIALS = 4
+
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """``id, group_id`` for every id in ``edges`` (``a``, ``b``): the smallest
@@ -94,6 +99,11 @@ def linked_groups(
     links = links.union(stored(verify(_spread(others)), "links"))
     tested, groups = nearest.union(others), connected_groups(links)
 
+    placed = stored(_with_groups(members, groups), "buckets")
+    trials = stored(_trial_pairs(placed).join(tested, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(stored(verify(_spread(trials)), "links"))
+    tested, groups = tested.union(trials), connected_groups(links)
+
     placed = stored(_with_groups(members, groups), "buckets")
     outside = placed.where("group_id <> leader_group")
     open_buckets = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi")
@@ -111,6 +121,16 @@ def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
     return rows.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
 
 
+def _trial_pairs(placed: DataFrame) -> DataFrame:
+    """Members outside their bucket's main group, paired with a few members of
+    it.  Most that belong to the group join it here, at a few comparisons each
+    instead of one for every member."""
+    picks = [F.max(F.struct(F.xxhash64("id", F.lit(pick)), "id"))["id"] for pick in range(TRIALS)]
+    main = placed.where("group_id = leader_group").groupBy("bucket").agg(F.array(*picks).alias("picks"))
+    outside = placed.where("group_id <> leader_group").join(main, "bucket")
+    return _pairs(outside.select("id", F.explode("picks").alias("pick")), "pick", "id")
+
+
 def _spread(pairs: DataFrame) -> DataFrame:
     """Pairs are small and their comparison is slow, so they are dealt out by
     number; by size they would all meet in a few tasks."""
