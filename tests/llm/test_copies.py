@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farelens.llm import hashing, line_dedup, packing, weighted_minhash
 from farelens.llm.linking import connected_groups
@@ -95,3 +96,22 @@ def test_local_search_empties_a_bin():
     bins = packing.pack(lengths, 100)
     assert np.bincount(bins, weights=lengths).max() <= 100
     assert len(set(bins.tolist())) == -(-int(lengths.sum()) // 100)
+
+
+def test_profiles_keep_every_similar_pair(spark):
+    # Word sequences made up for the test: copies of one text with more and more words replaced.
+    words = [f"w{place}" for place in range(120)]
+    texts = [" ".join(f"x{copy}" if copy and place % 60 < copy // 2 else word for place, word in enumerate(words)) for copy in range(16)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = weighted_minhash._shared_mass(docs)
+    possible = known.alias("x").join(known.alias("y"), F.expr("x.id < y.id") & weighted_minhash._may_overlap("x", "y", 0.8))
+    found = {tuple(row) for row in possible.select("x.id", "y.id").collect()}
+
+    def shingles(text):
+        parts = text.split()
+        return {tuple(parts[start : start + 5]) for start in range(len(parts) - 4)}
+
+    sets = [shingles(text) for text in texts]
+    pairs = [(a, b) for a in range(16) for b in range(a + 1, 16)]
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert similar and similar <= found and len(found) < len(pairs)
