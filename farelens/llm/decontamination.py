@@ -1,8 +1,10 @@
 """Training passages copied from a benchmark, also when edited.
 
-Rare word triples of the benchmark items are the seeds.  A place in a document
+The word triples of the benchmark items are the seeds.  A place in a document
 that holds a seed is aligned with the seed's item by the Smith-Waterman method
-on words, and its score says how much of the item the passage repeats."""
+on words, and its score says how much of the item the passage repeats.  Common
+triples are seeds too: an edited copy that stands in many documents may have
+kept no others."""
 
 from __future__ import annotations
 
@@ -19,7 +21,6 @@ from farelens.llm.tables import read_text_table
 
 SEED_WORDS = 3
 MIN_SCORE = 0.4
-COMMON_FACTOR = 4
 ITEMS_PER_BLOCK = 20_000
 GAP = MISMATCH = 0.5
 _ALIGNED_CELLS = 4_000_000
@@ -44,16 +45,6 @@ class Seeds:
         item_words = [hashes[a:b] for a, b in zip(starts[:-1], starts[1:])]
         return cls(item_words, seeds[order], items[order], (first - starts[items])[order])
 
-    def rare(self, documents: dict[int, int]) -> "Seeds":
-        """Without each item's common seeds: those found in more than
-        ``COMMON_FACTOR`` times as many documents as the item's middle seed.
-        The bound moves with the item, so an item whose copies fill the corpus
-        keeps its seeds, and every item keeps at least half of them."""
-        found = np.array([documents.get(int(seed), 0) for seed in self.hashes.view(np.int64)], np.int64)
-        middle = pd.Series(found).groupby(self.items).transform("median").to_numpy() if found.size else found
-        keep = found <= COMMON_FACTOR * np.maximum(middle, 1)
-        return Seeds(self.item_words, self.hashes[keep], self.items[keep], self.places[keep])
-
     def hits(self, owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """``(text, word index, item, place in item)`` of all seeds in texts."""
         texts, grams, first = ngrams(owner, hashes, SEED_WORDS)
@@ -140,28 +131,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
 
 def _search(docs: DataFrame, item_ids: list[int | None], seeds: Seeds, min_score: float) -> DataFrame:
-    def count_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = np.unique(seeds.hashes)
-        totals = np.zeros(known.size, np.int64)
-        for batch in batches:
-            for _, texts in text_chunks(batch["text"].tolist()):
-                owner, hashes, _ = words(texts)
-                text, grams, _ = ngrams(owner, hashes, SEED_WORDS)
-                at = np.minimum(np.searchsorted(known, grams), max(known.size - 1, 0))
-                hit = known[at] == grams if known.size else np.zeros(grams.size, bool)
-                seen = np.unique(text[hit] * known.size + at[hit]) if known.size else at[:0]
-                totals += np.bincount(seen % max(known.size, 1), minlength=known.size)[: known.size]
-        yield pd.DataFrame({"seed": known.view(np.int64)[totals > 0], "n": totals[totals > 0]})
-
-    counts = docs.mapInPandas(count_seeds, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    rare = seeds.rare({row.seed: row.n for row in counts})
-
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].astype("Int64")
             for start, texts in text_chunks(batch["text"].tolist()):
                 best: dict[tuple[int, int], tuple[float, int]] = {}
-                for text, item, score, end in _passages(texts, rare):
+                for text, item, score, end in _passages(texts, seeds):
                     if score >= min_score and score > best.get((text, item), (0.0, 0))[0]:
                         best[text, item] = (score, end)
                 yield pd.DataFrame({

@@ -126,6 +126,16 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_benchmark_copy_in_many_documents(spark):
+    """Every fourth word is changed, so most word triples of the item are gone."""
+    item = [f"word{place}" for place in range(32)]
+    edited = " ".join("changed" if place % 4 == 3 else word for place, word in enumerate(item))
+    docs = spark.createDataFrame([(number, edited) for number in range(12)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert {row.doc_id for row in found} == set(range(12))
+
+
 def test_preference_rows(spark):
     """The conversations are made up for the test."""
     turns = [
