@@ -69,6 +69,22 @@ def test_repeated_lines(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size, edits", [(8, 1), (25, 1), (60, 4)])
+def test_edited_lines_are_found(spark, size, edits):
+    """Lines made up for the test, and copies with letters changed in words
+    picked at random: whatever that does to the hashes, the copies are found."""
+    rng = random.Random(size)
+    lines = [_prose(1000 * size + number, size) for number in range(100)]
+    copies = [list(line) for line in lines]
+    for copy in copies:
+        for place in rng.sample(range(size), edits):
+            at = rng.randrange(len(copy[place]))
+            copy[place] = copy[place][:at] + "x" + copy[place][at + 1 :]
+    rows = [(number, "\n".join(map(" ".join, part))) for number, part in enumerate((lines, copies))]
+    removed = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id for row in removed} == {1} and len(removed) >= (100 if edits == 1 else 90)
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
