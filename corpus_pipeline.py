@@ -22,9 +22,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts repeated lines, and drops documents of which nothing is left."""
+    """Cuts repeated lines, and drops documents of which no word is left."""
     cleaned = remove_repeated_lines(docs)
-    kept = cleaned.where("n_removed_lines = 0 or text rlike '[^\\\\s]'")
+    kept = cleaned.where("n_removed_lines = 0 or text rlike '[\\\\p{L}\\\\p{M}\\\\p{Nd}]'")
     size = F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", size).select(docs.columns)
 

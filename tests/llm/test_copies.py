@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farelens.llm import hashing, line_dedup, packing, weighted_minhash
 from farelens.llm.linking import connected_groups
 
@@ -64,11 +65,19 @@ def test_repeated_lines(spark):
     rows = [(1, f"{line}\n{other}\nshort line"), (2, f"{typo}\nshort line\n{line.upper()}!"), (3, None), (None, line), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     cleaned = {row.doc_id: row for row in line_dedup.remove_repeated_lines(docs).collect()}
-    assert cleaned[1].text == rows[0][1] and cleaned[2].text == "short line"
-    assert (cleaned[2].n_removed_lines, cleaned[3].text, cleaned[None].text, cleaned[4].text) == (2, None, line, "")
+    assert cleaned[1].text == rows[0][1] and cleaned[2].text == ""
+    assert (cleaned[2].n_removed_lines, cleaned[3].text, cleaned[None].text, cleaned[4].text) == (3, None, line, "")
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_are_removed_when_equal(spark):
+    """A document of repeated short lines is dropped; other numbers are no copy."""
+    rows = [(1, "Page 1\n---\nThe end", "en", "web", 18), (2, "The end\n---\n Page 1", "en", "web", 19), (3, "Page 2\n---\nThe end", "en", "web", 18)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {row.doc_id: row.text for row in corpus_pipeline.line_dedup(spark, docs, "").collect()}
+    assert kept == {1: rows[0][1], 3: "Page 2\n---"}
+
+
 @pytest.mark.parametrize("size, edits", [(8, 1), (25, 1), (60, 4)])
 def test_edited_lines_are_found(spark, size, edits):
     """Lines made up for the test, and copies with letters changed in words
