@@ -41,6 +41,13 @@ def test_secret_report(docs):
     assert secrets.secret_report(docs.limit(0)).count() == 0
 
 
+def test_long_password_in_a_url():
+    # A made-up user name and token.
+    url = "https://" + "user" * 40 + ":" + "t0ken" * 300 + "@"
+    rule = next(rule for rule in secrets.RULES if rule.kind == "url_password")
+    assert rule.spans(f"see {url}host") == [(4, 4 + len(url))]
+
+
 def test_ledger_scans_only_unseen_pairs(spark):
     versions = lambda *texts: spark.createDataFrame([(t,) for t in texts], "text string").withColumn("blob", F.unhex(F.sha2("text", 256)))
     folders = [workspace.new_folder(spark, "ledger") for _ in range(4)]
