@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from farelens.llm.tables import read_text_table
 
 MIN_CONTAINMENT = 0.8
-BLOCK_STEP = 64
-BLOCK_WORDS = 96
+LEAST_OVERLAP = 32
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Phrases that name a license when their words stand side by side.
@@ -73,13 +72,15 @@ def license_blocks(
     ``label`` per block without any: ``_row`` (a number of the document row),
     ``doc_id, n_words, block, label, containment, places``.
 
-    Blocks of 96 words start every 64 words, so any run of up to 33 words lies
-    whole in one.  ``places`` are the word positions where a phrase stands; a
+    Blocks share at least 32 words with the next, and more for a longer template,
+    so any run as long as a template lies whole in one.  ``places`` are the word positions where a phrase stands; a
     phrase without one does not match, and a place counts in one block only.
     Templates are few and short: their words are part of the query plan."""
     documents = _documents(docs)
     templates = [(label, _template_words(text), True) for label, text in phrases.items()]
     templates += [(label, _template_words(text), False) for label, text in notices.items()]
+    overlap = max([LEAST_OVERLAP, *(len(words) for _, words, _ in templates)])
+    step = 2 * overlap
     order = _frequency_order(documents, sorted({word for _, words, _ in templates for word in words}))
     rank = {word: position for position, word in enumerate(order)}
 
@@ -96,10 +97,10 @@ def license_blocks(
             ))
     prefixes = docs.sparkSession.range(1).select(F.inline(F.array(*index)))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_STEP))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step))
     blocks = documents.select(
         "_row", "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.explode(F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, BLOCK_WORDS).alias("text")))).alias("block"),
+        F.explode(F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, step + overlap).alias("text")))).alias("block"),
     )
     blocks = blocks.withColumn("shared", F.array_intersect(_texts(order), "block.text"))
     first_words = F.slice("shared", 1, F.greatest(F.size("shared") - fewest + 1, F.lit(0)))
@@ -113,7 +114,7 @@ def license_blocks(
     )
     text, phrase = F.col("block.text"), F.col("phrase")
     places = F.filter(
-        F.sequence(F.lit(0), F.least(F.size(text), F.lit(BLOCK_STEP)) - 1),
+        F.sequence(F.lit(0), F.least(F.size(text), F.lit(step)) - 1),
         lambda at: F.slice(text, at + 1, F.size(phrase)) == phrase,
     )
     matches = (

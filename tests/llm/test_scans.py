@@ -70,6 +70,13 @@ def test_license_labels(docs):
     assert licenses.license_labels(docs.limit(0)).count() == 0
 
 
+def test_long_license_notice(spark):
+    """A notice of 200 different words, at a place that is no block's start."""
+    notice = " ".join(f"term{place}" for place in range(200))
+    docs = spark.createDataFrame([(1, "other " * 350 + notice)], "doc_id long, text string")
+    assert licenses.license_labels(docs, notices={"long": notice}).first().score == 1.0
+
+
 def test_license_phrases_across_blocks(spark):
     places = [0, 61, 63, 64, 95, 200]
     words = ["filler"] * 300
