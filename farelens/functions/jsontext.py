@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column
@@ -25,6 +26,7 @@ from farelens.functions.text import strip_unicode_space
 
 NO_RESPONSE = "No response received."
 ANSWER_PATH = "$.choices[0].message.content"
+_COMPLETIONS = "array<struct<choices array<struct<message struct<content variant>>>>>"
 
 
 def _canonical(line):
@@ -42,8 +44,9 @@ def _canonical(line):
 
 
 # Numbers beyond Python's range are carried as marked text and written as they were.
-_NUMBER_MARK = "\x00number:"
-_KEPT_NUMBER = re.compile(r'"\\u0000number:([-+.0-9eE]+)"')
+# The mark is drawn anew in every process, so no text value can hold it.
+_NUMBER_MARK = uuid.uuid4().hex
+_KEPT_NUMBER = re.compile(f'"{_NUMBER_MARK}([-+.0-9eE]+)"')
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -77,13 +80,19 @@ def answer_variant(body) -> Column:
     (NULL when the body is not JSON or the path is missing).
 
     The parser stops after the first value.  A body that also parses inside an
-    array and inside an object has nothing behind that value."""
+    array and inside an object has nothing behind that value.  Variants refuse an
+    object that repeats a member name; such a body is read by its schema, where the
+    last member counts, as the single element of an array."""
     body = as_col(body)
+    repeated = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _COMPLETIONS, {"allowNonNumericNumbers": "false"})
+    last_members = F.get(F.get(repeated, F.lit(0))["choices"], F.lit(0))["message"]["content"]
     alone = (
         F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
         & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
     )
-    return F.when(alone, F.try_variant_get(F.try_parse_json(body), ANSWER_PATH, "variant"))
+    return F.when(alone, F.try_variant_get(F.try_parse_json(body), ANSWER_PATH, "variant")).when(
+        F.try_parse_json(body).isNull() & (F.size(repeated) == 1), last_members
+    )
 
 
 def answer_text(body) -> Column:

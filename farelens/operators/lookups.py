@@ -5,9 +5,11 @@ are broadcast: a dimension above ``max_rows`` is joined by a shuffle instead."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.functions.text import is_airport_code
+
 DIMENSION_BROADCAST_ROWS = 100_000
 
 
@@ -20,6 +22,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -
     return df
 
 
+def airport_codes(directory: DataFrame) -> Column:
+    """All codes of the directory as one array, a scalar subquery.  Codes are three
+    letters A-Z, so there are at most 17,576 of them whatever the table holds."""
+    return directory.where(is_airport_code("code")).agg(F.collect_set("code")).scalar()
+
+
 def attach_positions(
     pairs: DataFrame,
     positions: DataFrame,

@@ -135,9 +135,14 @@ def unanswered_questions(questions: DataFrame, responses: DataFrame) -> DataFram
 # -- export records and context --------------------------------------------------
 
 def daily_fare_records(export_lines: DataFrame) -> DataFrame:
-    """Records typed into the daily-fare schema; a missing or wrongly typed
-    field is NULL in its column only."""
-    records = jsonl_records(export_lines).withColumn("_v", F.try_parse_json("record"))
+    """Records typed into the daily-fare schema."""
+    return typed_records(jsonl_records(export_lines))
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """``record`` texts as columns of the daily-fare schema; a missing or wrongly
+    typed field is NULL in its column only."""
+    records = records.withColumn("_v", F.try_parse_json("record"))
 
     def field(name: str) -> Column:
         return F.try_variant_get(F.col("_v"), f"$.{name}", "variant")
@@ -323,7 +328,7 @@ def run_question_route_mentions(spark: SparkSession, tables_dir: str) -> DataFra
 # -- the same results stated as DuckDB SQL ---------------------------------------
 
 # Content string of a body, NULL unless the body is JSON and the content a string.
-_ANSWER_TEXT_SQL = """
+ANSWER_TEXT_SQL = """
 CASE WHEN json_valid(body) AND json_type(json_extract(body, '$.choices[0].message.content')) = 'VARCHAR'
      THEN json_extract_string(body, '$.choices[0].message.content') END
 """
@@ -341,7 +346,7 @@ WHERE length({strip_space_sql('question')}) > 0
 
 RESPONSE_ANSWERS_SQL = f"""
 SELECT r.question_id AS questionId, r.response_id AS responseId, q.question, r.status,
-  CASE WHEN r.status = 200 THEN coalesce({_ANSWER_TEXT_SQL}, '{NO_RESPONSE}') END AS answer,
+  CASE WHEN r.status = 200 THEN coalesce({ANSWER_TEXT_SQL}, '{NO_RESPONSE}') END AS answer,
   CASE WHEN r.status <> 200 THEN '{DEFAULT_ERROR}' END AS error,
   CASE WHEN r.status <> 200 THEN r.body END AS details
 FROM (SELECT DISTINCT * FROM responses) r LEFT JOIN questions q USING (question_id)
@@ -351,15 +356,15 @@ DISPLAYED_ANSWERS_SQL = f"""
 SELECT question_id, shown, shown IS NULL AS failed FROM (
   SELECT q.question_id,
     CASE WHEN l.status = 200 THEN
-      CASE WHEN regexp_full_match(coalesce({_ANSWER_TEXT_SQL}, '{NO_RESPONSE}'), '{SPACE_CLASS_SQL}*')
-           THEN 'I don''t know.' ELSE coalesce({_ANSWER_TEXT_SQL}, '{NO_RESPONSE}') END END AS shown
+      CASE WHEN regexp_full_match(coalesce({ANSWER_TEXT_SQL}, '{NO_RESPONSE}'), '{SPACE_CLASS_SQL}*')
+           THEN 'I don''t know.' ELSE coalesce({ANSWER_TEXT_SQL}, '{NO_RESPONSE}') END END AS shown
   FROM questions q LEFT JOIN ({_LATEST_SQL}) l USING (question_id))
 """
 
 CHAT_TRANSCRIPT_SQL = f"""
 SELECT q.question_id, q.question, coalesce(a.attempts, 0) AS attempts, l.status AS finalStatus,
   (epoch_us(l.received_at) - epoch_us(q.asked_at)) / 1000000.0 AS waitSeconds,
-  CASE WHEN l.status = 200 THEN coalesce({_ANSWER_TEXT_SQL}, '{NO_RESPONSE}') END AS answer
+  CASE WHEN l.status = 200 THEN coalesce({ANSWER_TEXT_SQL}, '{NO_RESPONSE}') END AS answer
 FROM questions q
 LEFT JOIN ({_LATEST_SQL}) l USING (question_id)
 LEFT JOIN (SELECT question_id, count(DISTINCT response_id) AS attempts FROM responses GROUP BY 1) a USING (question_id)
@@ -367,7 +372,7 @@ LEFT JOIN (SELECT question_id, count(DISTINCT response_id) AS attempts FROM resp
 
 RESPONSE_STATUS_SUMMARY_SQL = f"""
 SELECT status, attempt, count(*) AS calls, count(DISTINCT question_id) AS questions,
-  count(*) FILTER (WHERE status = 200 AND {_ANSWER_TEXT_SQL} IS NOT NULL) AS usable
+  count(*) FILTER (WHERE status = 200 AND {ANSWER_TEXT_SQL} IS NOT NULL) AS usable
 FROM (SELECT DISTINCT * FROM responses) GROUP BY ALL
 """
 
@@ -375,5 +380,5 @@ UNANSWERED_QUESTIONS_SQL = f"""
 SELECT v.question_id, v.question, l.status AS lastStatus
 FROM ({VALID_QUESTIONS_SQL}) v LEFT JOIN ({_LATEST_SQL}) l USING (question_id)
 WHERE v.question_id NOT IN (
-  SELECT question_id FROM responses WHERE status = 200 AND length({_ANSWER_TEXT_SQL}) > 0)
+  SELECT question_id FROM responses WHERE status = 200 AND length({ANSWER_TEXT_SQL}) > 0)
 """

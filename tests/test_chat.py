@@ -10,6 +10,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
+from farelens.functions.jsontext import answer_text
 from farelens.plans import chat
 from farelens.sources.jsonlines import jsonl_records, lines_of_folder
 
@@ -150,6 +151,32 @@ def test_lines_of_folder(spark, tmp_path):
     assert lines_of_folder(spark, str(tmp_path / "missing")).count() == 0
 
 
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    texts = {f"{name}.json": [f"{name} line {n}" + "x" * (n % 37) for n in range(1, 400)] for name in ("a", "b")}
+    for name, lines in texts.items():
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = lines_of_folder(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(os.path.basename(r.file_name), r.line_number): r.value for r in rows}
+    assert got == {(name, n): line for name, lines in texts.items() for n, line in enumerate(lines, 1)}
+    assert len(rows) == len(got)
+
+
+def test_a_body_that_repeats_a_member_keeps_the_last(spark):
+    repeated = '{"id":1,"id":2,"choices":[{"message":{"content":"old","content":%s}}]}'
+    # Made-up model responses whose members repeat, one of them cut off.
+    bodies = {1: repeated % '"new"', 2: repeated % "5", 3: (repeated % '"new"')[:-2], 4: repeated % '"new"' + " junk"}
+    rows = spark.createDataFrame(list(bodies.items()), "id int, body string")
+    got = {r.id: r.answer for r in rows.select("id", answer_text("body").alias("answer")).collect()}
+    assert got == {1: "new", 2: None, 3: None, 4: None}
+
+
 def test_answers_and_fallbacks(spark):
     questions = spark.createDataFrame(
         [(1, "q1"), (2, "q2"), (3, "q3"), (4, "q4")], "question_id long, question string"

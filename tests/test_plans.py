@@ -46,10 +46,11 @@ def test_airport_lookups_are_broadcast(spark, sf001):
 
 
 def _all_jobs():
-    from farelens.plans import chat, exports, ingest, insights, network, prediction, quality
+    from farelens.plans import answers, chat, exports, forecast, ingest, insights, network, prediction, quality, searches, shopping
     from farelens.streaming import daily_merge, jobs
 
-    for module in (fares, routes, chat, exports, ingest, insights, network, prediction, quality, jobs, daily_merge):
+    modules = (fares, routes, chat, exports, ingest, insights, network, prediction, quality, jobs, daily_merge)
+    for module in (*modules, answers, forecast, searches, shopping):
         for name in sorted(dir(module)):
             job = getattr(module, name)
             if name.startswith("run_") and job.__module__ == module.__name__:
