@@ -28,7 +28,8 @@ def _word_characters() -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2 ** exponent`` powers of the hash base, and of its inverse."""
     size = 1 << exponent
     return (
         np.cumprod(np.full(size, _BASE, np.uint64)),
@@ -61,7 +62,7 @@ def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.concatenate(([False], _word_characters()[codes], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers(max(10, int(codes.size).bit_length()))
+    powers, inverses = powers(max(10, int(codes.size).bit_length()))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * powers[: codes.size])))
     hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
     lengths = np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1
