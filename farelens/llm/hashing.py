@@ -62,9 +62,9 @@ def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.concatenate(([False], _word_characters()[codes], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = powers(max(10, int(codes.size).bit_length()))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * powers[: codes.size])))
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
+    power, inverse = powers(max(10, int(codes.size).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * power[: codes.size])))
+    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     lengths = np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1
     return np.searchsorted(np.cumsum(lengths), starts, side="right"), hashes, ends - starts
 

@@ -67,6 +67,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _ordered(linked.union(smallest.select(F.col("least_id"), F.col("b"))))
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``bucket, id, size`` of the buckets in which different ids of ``members``
+    (``bucket, id``, repeats allowed) meet, with their number of rows.
+
+    Most keys belong to one row alone.  They are dealt out by bucket once; counting
+    and dropping them happens where they then are."""
+    dealt = members.repartition("bucket")
+    # Both uses take both columns, so Spark shuffles them once for the two.
+    sizes = dealt.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.max("id").alias("most"))
+    met = dealt.join(sizes.where("least < most").select("bucket", "size"), "bucket")
+    return stored(met.dropDuplicates(["bucket", "id"]), "buckets")
+
+
 def linked_groups(
     members: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
@@ -75,14 +88,12 @@ def linked_groups(
 ) -> DataFrame:
     """``id, group_id`` of all ids that some verified link joins to another.
 
-    ``members`` holds ``bucket, id``; ``verify`` takes candidate pairs ``a, b``
+    ``members`` comes from ``shared_buckets``; ``verify`` takes candidate pairs ``a, b``
     (distinct, ``a < b``) and returns those that are really similar.
     ``profiles`` takes a table of ``id`` and returns it with columns of numbers;
     ``may_link`` takes the aliases of two such tables and is false only for pairs
     that can't be similar.  Ids without any link are absent from the
     result."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "bucket"), "buckets")
     company = members.groupBy("id").agg(F.sum("size").alias("company"))
     ranked = members.join(company, "id").select("bucket", "id", F.struct("company", (-F.col("id")).alias("id")).alias("rank"))
     leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("leader"))

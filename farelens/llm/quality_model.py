@@ -52,7 +52,7 @@ def _machine() -> Pipeline:
         HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS),
         Normalizer(inputCol="counts", outputCol="hashed"),
         VectorAssembler(inputCols=["hashed", *STATISTICS], outputCol="features"),
-        FMClassifier(factorSize=4, maxIter=120, stepSize=0.1, regParam=1e-4, initStd=0.05, seed=7),
+        FMClassifier(factorSize=4, maxIter=40, stepSize=0.15, regParam=1e-4, initStd=0.05, seed=7),
     ])
 
 

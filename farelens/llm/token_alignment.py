@@ -14,10 +14,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,7 @@ from farelens.operators.lookups import bounded_broadcast
 
 BROADCAST_LINKS = 1_000_000
 KNOWN_WINDOWS = 400_000
+_BETWEEN = b"\xff\xff\xff\xff"
 # How the first vocabulary's tokenizer splits a text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_SPACE = re.compile(r"\s{5000}")
@@ -97,54 +98,60 @@ class Side:
 
     def __init__(self, tokenizer: ByteLevelTokenizer | PieceTokenizer):
         self.tokenizer, self.spelled = tokenizer, tokenizer.spelled
-        self.lengths = np.fromiter(map(len, self.spelled), np.int64, len(self.spelled))
+        self.sizes = list(map(len, self.spelled))
+        self.lengths = np.array(self.sizes)
         self.marked = np.fromiter((token.startswith(b" ") for token in self.spelled), bool, len(self.spelled))
 
-    def spells(self, ids: list[int], data: bytes) -> bool:
-        return b"".join(map(self.spelled.__getitem__, ids)) == data
 
-
-def align(left: list[int], right: list[int], left_lengths: np.ndarray, right_lengths: np.ndarray) -> tuple[str, list[int]]:
+def align(left: Sequence[int], right: Sequence[int], left_lengths: list[int], right_lengths: list[int]) -> tuple[str, list[int]]:
     """The groups of two token sequences with the same bytes, as ``a1,a2|b1;a3|b2,b3``,
     and their links: pairs of tokens that share a byte, as ``a * 2**32 + b``.
 
     A group ends where tokens of both sides end at the same byte."""
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    left_end, right_end = int(left_lengths[left[0]]), int(right_lengths[right[0]])
-    while True:
-        links.append((left[i] << 32) + right[j])
-        if left_end == right_end:
-            groups.append(f"{','.join(map(str, left[first_i : i + 1]))}|{','.join(map(str, right[first_j : j + 1]))}")
-            first_i, first_j = i + 1, j + 1
-            if first_i == len(left):
-                return ";".join(groups), links
-        step_left, step_right = left_end <= right_end, right_end <= left_end
-        if step_left:
-            i += 1
-            left_end += int(left_lengths[left[i]])
-        if step_right:
-            j += 1
-            right_end += int(right_lengths[right[j]])
+    text, links = f"{left[0]}", []
+    others, rest = iter(right), 0
+    for place, token in enumerate(left):
+        length = left_lengths[token]
+        if not rest:
+            # The group before is complete on both sides.
+            if place:
+                text += f"|{group};{token}"
+            other = next(others)
+            rest, group = right_lengths[other], f"{other}"
+        else:
+            text += f",{token}"
+        links.append((token << 32) + other)
+        while rest < length:
+            length -= rest
+            other = next(others)
+            rest = right_lengths[other]
+            group += f",{other}"
+            links.append((token << 32) + other)
+        rest -= length
+    return f"{text}|{group}", links
 
 
 class Aligner:
-    """Aligns texts window by window and remembers windows by their token ids."""
+    """Aligns texts window by window and remembers windows by their token ids.
+
+    What it remembers are strings of bytes, which the garbage collector does not scan:
+    a window's ids of both sides with ``_BETWEEN`` in the middle, and its links."""
 
     def __init__(self, left: Side, right: Side):
         self.left, self.right = left, right
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[tuple[bytes, bytes], int] = {}
+        self.numbers: dict[bytes, int] = {}
         self.groups: list[str] = []
-        self.links: list[list[int]] = []
+        self.links: list[bytes] = []
 
-    def _window(self, key: tuple[bytes, bytes]) -> int:
-        left, right = (np.frombuffer(ids, np.int32).tolist() for ids in key)
-        groups, links = align(left, right, self.left.lengths, self.right.lengths)
+    def _window(self, key: bytes) -> int:
+        ids = array("i", key)
+        middle = ids.index(-1)
+        groups, links = align(ids[:middle], ids[middle + 1 :], self.left.sizes, self.right.sizes)
         self.groups.append(groups)
-        self.links.append(links)
+        self.links.append(array("q", links).tobytes())
         # A new window may stand in a text more than once.
         return self.numbers.setdefault(key, len(self.groups) - 1)
 
@@ -154,7 +161,8 @@ class Aligner:
         spaced = " " + text
         data = spaced.encode()
         a, b = self.left.tokenizer.encode(spaced), self.right.tokenizer.encode(text)
-        if not text or not self.left.spells(a, data) or not self.right.spells(b, data):
+        # The byte-level tokenizer keeps every byte; the other one may normalise.
+        if not text or b"".join(map(self.right.spelled.__getitem__, b)) != data:
             return None
         if len(self.numbers) > KNOWN_WINDOWS:
             self._forget()
@@ -169,12 +177,13 @@ class Aligner:
             cuts_a, cuts_b = np.append(0, cuts_a), np.append(0, cuts_b)
         bytes_a, bytes_b = ids_a.tobytes(), ids_b.tobytes()
         edges_a, edges_b = [*(4 * cuts_a).tolist(), len(bytes_a)], [*(4 * cuts_b).tolist(), len(bytes_b)]
-        keys = list(zip(
-            [bytes_a[start:end] for start, end in pairwise(edges_a)], [bytes_b[start:end] for start, end in pairwise(edges_b)]
-        ))
+        keys = [
+            bytes_a[from_a:to_a] + _BETWEEN + bytes_b[from_b:to_b]
+            for from_a, to_a, from_b, to_b in zip(edges_a, edges_a[1:], edges_b, edges_b[1:])
+        ]
         windows = [self._window(key) if number is None else number for key, number in zip(keys, map(self.numbers.get, keys))]
         groups = ";".join(map(self.groups.__getitem__, windows))
-        links = np.fromiter(chain.from_iterable(map(self.links.__getitem__, windows)), np.int64)
+        links = np.frombuffer(b"".join(map(self.links.__getitem__, windows)), np.int64)
         return len(a), len(b), groups.count(";") + 1, groups, links
 
 

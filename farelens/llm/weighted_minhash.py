@@ -21,14 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.hashing import mix, shingle_counts, text_chunks
-from farelens.llm.linking import linked_groups
+from farelens.llm.linking import linked_groups, shared_buckets
 from farelens.llm.tables import read_text_table, stored
+from farelens.operators.lookups import bounded_broadcast
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 ROWS_PER_BAND = 5
 PROFILE_PARTS = 32
+BROADCAST_IDS = 1_000_000
 
 
 def _uniform(hashes: np.ndarray) -> np.ndarray:
@@ -177,21 +179,21 @@ def near_duplicate_classes(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")
     )
     contents = stored(contents, "contents")
-
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        return texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    members = shared_buckets(contents.select(F.explode("bands").alias("bucket"), "id"))
+    # Only texts that share a band with another are ever compared; they are fetched once.
+    candidates = bounded_broadcast(members.select(F.col("id").alias("doc_id")).distinct(), BROADCAST_IDS)
+    found = stored(texts.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        found = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "texts")
         joined = pairs.join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
             found.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
         )
         return joined.mapInPandas(lambda it: _overlaps(it, min_similarity), "a long, b long")
 
     groups = linked_groups(
-        contents.select(F.explode("bands").alias("bucket"), "id"),
+        members,
         verify,
-        lambda ids: _shared_mass(texts_of(ids.select(F.col("id").alias("doc_id")))),
+        lambda ids: _shared_mass(found.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")),
         lambda left, right: _may_overlap(left, right, min_similarity),
     )
     classes = contents.join(groups, "id", "left").select("content", F.coalesce("group_id", "id").alias("class_id"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from farelens.llm import hashing, line_dedup, packing, weighted_minhash
+from farelens.llm import hashing, line_dedup, linking, packing, weighted_minhash
 from farelens.llm.linking import connected_groups
 
 
@@ -78,6 +78,17 @@ def test_short_lines_are_removed_when_equal(spark):
     assert kept == {1: rows[0][1], 3: "Page 2\n---"}
 
 
+def test_short_lines_are_compared_like_long_ones(spark):
+    rows = [(1, "Subscribe to our newsletter!\nOpen 9 to 5"), (2, "subscribe to our newsleter\nOpen 9 to 6\nSubscribe, to our newsletter")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(row) for row in line_dedup.repeated_lines(docs).collect()} == {(2, 0), (2, 2)}
+
+
+def test_keys_are_shuffled_once(spark):
+    members = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (2, 5), (3, 7), (1, 6)], "bucket long, id long")
+    assert {tuple(row) for row in linking.shared_buckets(members).collect()} == {(1, 5, 3), (1, 6, 3)}
+
+
 @pytest.mark.parametrize("size, edits", [(8, 1), (25, 1), (60, 4)])
 def test_edited_lines_are_found(spark, size, edits):
     """Lines made up for the test, and copies with letters changed in words
