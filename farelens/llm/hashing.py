@@ -53,8 +53,10 @@ def text_chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
         yield start, chunk
 
 
-def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text index, hash, letters)`` of every word of ``texts``, in order."""
+def words(texts: list[str], same_digits_from: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text index, hash, letters)`` of every word of ``texts``, in order.
+
+    In texts of ``same_digits_from`` words or more, all digits 0-9 count as 0."""
     lowered = [text.lower() for text in texts]
     codes = np.frombuffer("\n".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
     if not codes.size:
@@ -62,11 +64,17 @@ def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.concatenate(([False], _word_characters()[codes], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    text_ends = np.cumsum(np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1)
+    owner = np.searchsorted(text_ends, starts, side="right")
+    if same_digits_from is not None:
+        digits = np.flatnonzero((codes > ord("0")) & (codes <= ord("9")))
+        enough = np.bincount(owner, minlength=len(texts)) >= same_digits_from
+        codes = codes.copy()
+        codes[digits[enough[np.searchsorted(text_ends, digits, side="right")]]] = ord("0")
     power, inverse = powers(max(10, int(codes.size).bit_length()))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * power[: codes.size])))
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    lengths = np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1
-    return np.searchsorted(np.cumsum(lengths), starts, side="right"), hashes, ends - starts
+    return owner, hashes, ends - starts
 
 
 def ngrams(owner: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -55,7 +55,8 @@ def _with_typo(line: str) -> str:
     """``line`` with one letter changed, at a place that changes its SimHash by
     at most three bits, as the search promises to find."""
     changed = [line[:i] + "x" + line[i + 1 :] for i, letter in enumerate(line) if letter != " "]
-    hashes = line_dedup.simhashes([line, *changed])
+    owner, *words = hashing.words([line, *changed])
+    hashes = line_dedup.simhashes(np.searchsorted(owner, np.arange(len(changed) + 1)), *words)
     return next(c for c, h in zip(changed, hashes[1:]) if 0 < int(h ^ hashes[0]).bit_count() <= 3)
 
 
@@ -84,6 +85,13 @@ def test_short_lines_are_compared_like_long_ones(spark):
     assert {tuple(row) for row in line_dedup.repeated_lines(docs).collect()} == {(2, 0), (2, 2)}
 
 
+def test_columns_with_clashing_names_are_kept(spark):
+    rows = [(1, "one line of six different words", 5, "a"), (2, "one line of six different words\nnew", 6, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, positions long, _removed string")
+    cleaned = {tuple(row) for row in line_dedup.remove_repeated_lines(docs).collect()}
+    assert cleaned == {(1, rows[0][1], 5, "a", 0), (2, "new", 6, "b", 1)}
+
+
 def test_keys_are_shuffled_once(spark):
     members = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (2, 5), (3, 7), (1, 6)], "bucket long, id long")
     assert {tuple(row) for row in linking.shared_buckets(members).collect()} == {(1, 5, 3), (1, 6, 3)}
