@@ -47,9 +47,13 @@ def _any(words: tuple[str, ...]) -> str:
 
 
 def _disguised(word: str) -> str:
-    """``word`` with look-alike signs, repeated letters or marks in between."""
+    """``word`` with look-alike signs, repeated letters or marks in between.
+
+    In a run of signs it starts only at the first place where a word may start: later
+    places would find the same word, and make long runs slow."""
     letters = [f"[{DISGUISES.get(letter, letter)}]" for letter in word]
-    return letters[0] + "+" + "".join(f"[.*_-]?(?:{letter}+|[*])" for letter in letters[1:])
+    start = f"(?:(?<!{letters[0]})|(?<=[\\p{{L}}\\p{{N}}]{letters[0]}))"
+    return start + letters[0] + "+" + "".join(f"[.*_-]?(?:{letter}+|[*])" for letter in letters[1:])
 
 
 BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
