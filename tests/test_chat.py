@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from farelens.functions.jsontext import answer_text
 from farelens.plans import chat
@@ -114,6 +115,20 @@ def test_question_requests_by_value(spark, tables_dir, expected_records):
         assert body["messages"] == expected[question_id]
 
 
+def test_requests_of_a_busy_route_are_dealt_over_tasks(spark, monkeypatch):
+    """Made-up questions about one route, whose context goes into each request."""
+    monkeypatch.setattr(chat, "TASK_LETTERS", 10_000, raising=False)
+    record = '{"startingAirport":"ATL","destinationAirport":"BOS","lowestFare":%d}'
+    lines = spark.createDataFrame([("a.json", n, record % n) for n in range(20)], "file_name string, line_number int, value string")
+    rows = [(n, f"Fare {n}?", "atl", "BOS") for n in range(200)]
+    questions = spark.createDataFrame(rows, "question_id long, question string, startingAirport string, destinationAirport string")
+    requests = chat.question_requests(questions.coalesce(1), lines).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.questionId for row in requests) == list(range(200))
+    assert all(row.requestJson.count("lowestFare") == 20 for row in requests)
+    per_task = Counter(row.task for row in requests)
+    assert max(per_task.values()) < 60
+
+
 def test_question_route_mentions_brute_force(spark, tables_dir):
     import re
 
