@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -56,9 +58,16 @@ def _disguised(word: str) -> str:
     return start + letters[0] + "+" + "".join(f"[.*_-]?(?:{letter}+|[*])" for letter in letters[1:])
 
 
+def _by_first_letter(words: tuple[str, ...]) -> str:
+    """The disguised forms of ``words``, in order.  Those of one first letter are tried
+    only where a sign for it stands; most places of a text then fail at once."""
+    groups = [(letter, "|".join(map(_disguised, group))) for letter, group in groupby(words, itemgetter(0))]
+    return "|".join(f"(?=[{DISGUISES.get(letter, letter)}])(?:{forms})" for letter, forms in groups)
+
+
 BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 PLAIN = BEFORE + _any(INSULTS) + "s?" + AFTER
-LOOSE = BEFORE + "(?:" + "|".join(map(_disguised, INSULTS)) + ")s?" + AFTER
+LOOSE = f"{BEFORE}(?:{_by_first_letter(INSULTS)})s?{AFTER}"
 NEAR = (
     f"{BEFORE}{_any(ADDRESS)}{AFTER}(?:[^\\p{{L}}]+\\p{{L}}+){{0,3}}?[^\\p{{L}}]+{_any(INSULTS)}s?{AFTER}"
     f"|{BEFORE}{_any(INSULTS)}s?{AFTER}(?:[^\\p{{L}}]+\\p{{L}}+){{0,3}}?[^\\p{{L}}]+{_any(ADDRESS)}{AFTER}"
