@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,16 @@ def test_edited_lines_are_found(spark, size, edits):
     assert {row.doc_id for row in removed} == {1} and len(removed) >= (100 if edits == 1 else 90)
 
 
+def test_lines_of_common_words_do_not_meet():
+    """Unrelated lines, made up of few short words, share hardly any key."""
+    rng = random.Random(6)
+    common = ["".join(rng.choices("aeinorst", k=rng.randint(2, 3))) for _ in range(40)]
+    text = "\n".join(" ".join(rng.choices(common, k=30)) for _ in range(2000))
+    found = pd.concat(line_dedup._keyed_lines([pd.DataFrame({"doc_id": [1], "text": [text]})]))
+    lines = Counter(key for keys in found["keys"] for key in set(keys.tolist()) - {0})
+    assert len(found) == 2000 and sum(n for n in lines.values() if n > 1) < 400
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
