@@ -124,6 +124,26 @@ def test_lines_of_common_words_do_not_meet():
     assert len(found) == 2000 and sum(n for n in lines.values() if n > 1) < 400
 
 
+def test_lines_that_quote_a_passage_are_not_all_compared(spark, monkeypatch):
+    """Made-up lines with the same long quotation, and edited copies of some: the copies
+    are found, and the other lines are not compared with each other."""
+    rng, quoted, compared = random.Random(8), _prose(80, 45), []
+    lines = [_prose(9000 + number, 40) + quoted for number in range(200)]
+    copies = [list(line) for line in lines[:20]]
+    for copy in copies:
+        for place in rng.sample(range(85), 3):
+            copy[place] = "x" + copy[place][1:]
+
+    def counted(members, verify, *rest):
+        return linking.linked_groups(members, lambda pairs: compared.append(pairs.count()) or verify(pairs), *rest)
+
+    monkeypatch.setattr(line_dedup, "linked_groups", counted)
+    rows = [(number, "\n".join(map(" ".join, part))) for number, part in enumerate((lines, copies))]
+    removed = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(row) for row in removed} == {(1, position) for position in range(20)}
+    assert sum(compared) < 200 * 15
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
